@@ -47,3 +47,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return base
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tillroll`` importable in Python workers that run ``mapInPandas`` code.
+
+    When the package is installed on every node this does nothing useful but
+    no harm; otherwise the package is zipped once per Spark context and added
+    with ``addPyFile``, the standard way to ship Python code to executors.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_tillroll_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="tillroll-pyfiles-"), "tillroll.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    sc._tillroll_shipped = True
