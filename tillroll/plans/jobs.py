@@ -250,3 +250,22 @@ def clean_workbook_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("timestamp_ntz").alias("received_at"),
     )
     return run_cleaning(spark, raw, out).clean
+
+
+def incremental_load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the folder's feed files not loaded before into the incremental fact table; return the table."""
+    from tillroll.streaming.incremental import load_new_feed_files, loaded_lines
+
+    state = job_folder(spark, "incremental_load_lines", tables_dir)
+    load_new_feed_files(spark, read_invoice_lines(spark, tables_dir), state)
+    return loaded_lines(spark, state)
+
+
+def incremental_ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the folder's new or changed workbook files; return the rows of all current files."""
+    from tillroll.streaming.incremental import ingest_new_workbooks, ingested_workbook_rows
+
+    state = job_folder(spark, "incremental_ingest_workbooks", tables_dir)
+    listing = read_table(spark, tables_dir, "workbook_files")
+    ingest_new_workbooks(spark, listing, state)
+    return ingested_workbook_rows(spark, listing, state)
