@@ -12,6 +12,15 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 
+# The same characters as a plain string, for btrim (no regex needed).
+WHITESPACE_CHARS = (
+    "".join(chr(c) for c in range(0x09, 0x0E))
+    + "".join(chr(c) for c in range(0x1C, 0x21))
+    + "\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # A letter that starts the text or follows a non-letter: where title case
 # puts a capital.
 _WORD_START_SPLIT = r"(?<=\P{L})(?=\p{L})"
@@ -19,7 +28,7 @@ _WORD_START_SPLIT = r"(?<=\P{L})(?=\p{L})"
 
 def strip_whitespace(col: Column) -> Column:
     """Remove white space (tabs and Unicode spaces included) at both ends."""
-    return F.regexp_replace(col, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def title_case(col: Column) -> Column:

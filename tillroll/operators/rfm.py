@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import average_money, money, share_pct
 from tillroll.operators.cleaning import with_clean_lines
 from tillroll.operators.ranking import discrete_percentiles
+from tillroll.session import checkpoint_dir
 
 QUINTILE_CUTS = [(1, 5), (2, 5), (3, 5), (4, 5)]
 
@@ -44,9 +45,13 @@ SEGMENT_REPORT_ORDER = [
 ]
 
 
-def as_of_date(df: DataFrame) -> Column:
-    """The day after the latest clean invoice date, as a scalar subquery."""
-    return df.agg(F.date_add(F.to_date(F.max("InvoiceDate")), 1).alias("as_of")).scalar()
+def as_of_date(measures: DataFrame) -> Column:
+    """The day after the latest purchase, as a scalar subquery over per-customer ``LastPurchase``.
+
+    Every line belongs to some customer group (a null customer is a group
+    too), so this equals the day after the latest invoice date of the lines.
+    """
+    return measures.agg(F.date_add(F.to_date(F.max("LastPurchase")), 1).alias("as_of")).scalar()
 
 
 def customer_measures(df: DataFrame) -> DataFrame:
@@ -82,9 +87,16 @@ def _below(cuts: Column, value: Column) -> Column:
     return hits[0] + hits[1] + hits[2] + hits[3]
 
 
-def score_measures(measures: DataFrame, as_of: Column, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
-    """Add ``Recency``, ``R``, ``F`` and ``M`` to per-customer measures."""
-    with_recency = _with_recency(measures, as_of)
+def score_measures(measures: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
+    """Add ``Recency``, ``R``, ``F`` and ``M`` to per-customer measures (``LastPurchase``, ``Frequency``, ``MonetaryExact``).
+
+    The measures feed five plans (the as-of date, three sets of cut points
+    and the scoring), so they are checkpointed once to the shared checkpoint
+    folder; they are one row per customer, far smaller than the lines.
+    """
+    checkpoint_dir(measures.sparkSession)
+    stored = measures.checkpoint(eager=True)
+    with_recency = _with_recency(stored, as_of_date(stored))
     if approximate:
         cuts = {c: _approx_cuts(with_recency, c, accuracy) for c in ("Recency", "Frequency", "MonetaryExact")}
     else:
@@ -100,7 +112,7 @@ def score_measures(measures: DataFrame, as_of: Column, approximate: bool = False
 
 def rfm_scores(df: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Recency, Frequency, Monetary and their 1-to-5 scores for every customer."""
-    scored = score_measures(customer_measures(df), as_of_date(df), approximate, accuracy)
+    scored = score_measures(customer_measures(df), approximate, accuracy)
     return scored.select(
         "CustomerID", "Recency", "Frequency", money(F.col("MonetaryExact")).alias("Monetary"), "R", "F", "M"
     )
@@ -124,7 +136,7 @@ def segment(r: Column, f: Column, m: Column, frequency: Column) -> Column:
 
 
 def _segmented(df: DataFrame) -> DataFrame:
-    scored = score_measures(customer_measures(df), as_of_date(df))
+    scored = score_measures(customer_measures(df))
     return scored.withColumn("Segment", segment(F.col("R"), F.col("F"), F.col("M"), F.col("Frequency")))
 
 
@@ -180,7 +192,7 @@ def customer_profile(df: DataFrame) -> DataFrame:
         .groupBy("CustomerID")
         .agg(F.count(F.lit(1)).alias("Baskets"), F.sum("BasketValue").alias("BasketValueSum"))
     )
-    scored = score_measures(totals, as_of_date(df))
+    scored = score_measures(totals)
     return scored.join(baskets, "CustomerID").select(
         "CustomerID",
         "Countries",

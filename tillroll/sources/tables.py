@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.functions.schema import RAW_LINES_SCHEMA
 from tillroll.operators.cleaning import clean_transactions
@@ -25,10 +26,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an input that arrives in fewer partitions than the cluster has cores.
+
+    A large table is read in many splits and passes through untouched; a
+    table stored as a few big row groups would otherwise run its whole
+    cleaning in a few tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Hashing every column spreads rows evenly and, unlike round-robin,
+        # needs no sort to stay deterministic when a task is retried. The
+        # always-true partition-id filter is not deterministic, so Catalyst
+        # keeps later filters (the cleaning rules) above the exchange, where
+        # they run in all tasks rather than in the few scan tasks.
+        return df.repartition(cores, *df.columns).filter(F.spark_partition_id() >= 0)
+    return df
+
+
 def read_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw invoice lines: eight text business columns, ``source_file`` and ``received_at``."""
     df = read_table(spark, tables_dir, "invoice_lines")
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in RAW_LINES_SCHEMA.fields])
+    return spread(df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in RAW_LINES_SCHEMA.fields]))
 
 
 def read_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
