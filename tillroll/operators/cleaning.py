@@ -189,8 +189,8 @@ def rejected_lines(raw: DataFrame, prefix: str = "C") -> DataFrame:
     return annotate_rejects(raw, prefix).filter(F.col("Reason").isNotNull())
 
 
-# DuckDB reference for the clean table, over a view named invoice_lines. It
-# restates the rules above in SQL and is used to test the Spark plan.
+# DuckDB statements that restate the rules above over a view named
+# invoice_lines; the tests compare the Spark plans with them.
 _WS = WHITESPACE_CLASS
 
 # DuckDB: raw lines with the numbers and the timestamp read (nothing filtered).
@@ -245,8 +245,7 @@ FROM (
 ) passed
 """
 
-# DuckDB reference for the clean table, over a view named invoice_lines. It
-# restates the rules above in SQL and is used to test the Spark plan.
+# DuckDB: the clean table.
 CLEAN_LINES_SQL = f"SELECT DISTINCT * FROM ({PASSED_LINES_SQL}) lines"
 
 
