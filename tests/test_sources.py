@@ -109,3 +109,16 @@ def test_fact_table_round_trip(spark, data_dir, scratch):
     assert stored.schema == clean.schema
     assert_same_rows(stored.toPandas(), clean.toPandas())
     assert any(name.startswith("Year=") for name in os.listdir(path))
+
+
+def test_cleaning_job_reports_match_operators(spark, data_dir, scratch):
+    from tillroll.operators import quality
+    from tillroll.plans.jobs import run_cleaning
+
+    raw = read_invoice_lines(spark, os.path.join(data_dir, "sf0.001"))
+    run = run_cleaning(spark, raw, scratch, csv_dir=os.path.join(scratch, "csv"))
+    assert_same_rows(run.funnel.toPandas(), quality.cleaning_funnel(raw).toPandas())
+    assert_same_rows(run.raw_profile.toPandas(), quality.profile_columns(raw).toPandas())
+    assert_same_rows(run.clean.toPandas(), clean_transactions(raw).toPandas())
+    assert spark.read.parquet(run.rejected_path).count() == quality.cleaning_funnel(raw).filter(
+        "Step between 1 and 4").groupBy().sum("Removed").first()[0]

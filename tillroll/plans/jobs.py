@@ -13,12 +13,13 @@ from __future__ import annotations
 import hashlib
 import os
 from dataclasses import dataclass
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import baskets, countries, customers, lines, products, quality, reports, trends
-from tillroll.operators.cleaning import clean_transactions, rejected_lines
+from tillroll.operators.cleaning import REJECT_REASONS, annotate_rejects, clean_transactions
 from tillroll.session import checkpoint_dir
 from tillroll.sources.csv_exports import parse_csv_exports, write_csv
 from tillroll.sources.files import read_fact_table, write_fact_table, write_table
@@ -47,28 +48,71 @@ class CleaningRun:
     clean: DataFrame
 
 
+def _funnel_rows(raw_rows: int, removed: dict[str, int], clean_rows: int) -> list[tuple]:
+    rows, remaining = [(0, "raw", 0, raw_rows)], raw_rows
+    for step, rule in enumerate(REJECT_REASONS, start=1):
+        remaining -= removed[rule]
+        rows.append((step, rule, removed[rule], remaining))
+    rows.append((len(REJECT_REASONS) + 1, "duplicate", remaining - clean_rows, clean_rows))
+    return rows
+
+
+def _null_pct(nulls: int, rows: int) -> float:
+    if rows == 0:
+        return 0.0
+    return float((Decimal(100 * nulls) / Decimal(rows)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP))
+
+
 def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str, csv_dir: str | None = None) -> CleaningRun:
     """Clean raw text lines and store everything the cleaning job reports.
 
-    Steps: baseline profile of the raw columns; rows removed per rule in rule
-    order; rejected rows kept aside with their reason; the clean table
-    written, replacing the previous one, laid out by Year and Month; its
-    post-clean profile and summary, taken from the stored table; an optional
-    CSV export with a header row.
+    Steps: the clean table written, replacing the previous one, laid out by
+    Year and Month; rejected rows kept aside with their reason; the baseline
+    profile of the raw columns and the rows removed per rule in rule order;
+    the post-clean profile and summary, taken from the stored table; an
+    optional CSV export with a header row.
+
+    The raw lines are scanned twice: once for the clean table (its row count
+    observed while writing) and once for the rejected rows, while the same
+    pass observes the per-rule tallies and per-column counts that the funnel
+    and the raw profile are made of.
     """
-    raw_profile = quality.profile_columns(raw)
-    funnel = quality.cleaning_funnel(raw)
-    write_table(raw_profile, os.path.join(out_dir, "raw_profile"))
-    write_table(funnel, os.path.join(out_dir, "funnel"))
-    rejected_path = os.path.join(out_dir, "rejected")
-    write_table(rejected_lines(raw), rejected_path)
     clean_path = os.path.join(out_dir, "clean")
-    write_fact_table(clean_transactions(raw), clean_path)
+    written = Observation("clean_rows")
+    write_fact_table(clean_transactions(raw), clean_path, written=written)
+    clean_rows = written.get["rows"]
+
+    seen = Observation("raw_figures")
+    metrics = [F.count(F.lit(1)).alias("raw")]
+    metrics += [F.count_if(F.col("Reason") == rule).alias(rule) for rule in REJECT_REASONS]
+    metrics += [F.count(F.col(f"`{c}`")).alias(f"nn{i}") for i, c in enumerate(raw.columns)]
+    rejected_path = os.path.join(out_dir, "rejected")
+    (
+        annotate_rejects(raw)
+        .observe(seen, *metrics)
+        .filter(F.col("Reason").isNotNull())
+        .write.mode("overwrite")
+        .parquet(rejected_path)
+    )
+    figures = seen.get
+    raw_rows = figures["raw"]
+    funnel = spark.createDataFrame(
+        _funnel_rows(raw_rows, {r: figures[r] for r in REJECT_REASONS}, clean_rows),
+        "Step int, Rule string, Removed bigint, Remaining bigint",
+    )
+    profile = spark.createDataFrame(
+        [
+            (f.name, f.dataType.simpleString(), figures[f"nn{i}"], raw_rows - figures[f"nn{i}"],
+             _null_pct(raw_rows - figures[f"nn{i}"], raw_rows))
+            for i, f in enumerate(raw.schema.fields)
+        ],
+        "ColumnName string, DataType string, NonNull bigint, Nulls bigint, NullPct double",
+    )
+    write_table(profile, os.path.join(out_dir, "raw_profile"))
+    write_table(funnel, os.path.join(out_dir, "funnel"))
     stored = read_fact_table(spark, clean_path)
-    clean_profile = quality.profile_clean_columns(stored)
-    summary = quality.summarize_dataset(stored)
-    write_table(clean_profile, os.path.join(out_dir, "clean_profile"))
-    write_table(summary, os.path.join(out_dir, "summary"))
+    write_table(quality.profile_clean_columns(stored), os.path.join(out_dir, "clean_profile"))
+    write_table(quality.summarize_dataset(stored), os.path.join(out_dir, "summary"))
     if csv_dir:
         write_csv(stored, csv_dir)
     return CleaningRun(
