@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -35,13 +36,16 @@ def build_session(master: str | None = None, app_name: str = "tillroll", shuffle
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, registered for ``checkpoint()``.
 
-    Jobs keep their intermediate tables and streaming checkpoints below it. When
-    the setting is absent (a local run or a test) a fresh temporary folder is
-    used instead; on a cluster the setting must name shared storage.
+    Jobs keep their intermediate tables and streaming checkpoints below it. On a
+    cluster it must name storage that the driver and all executors share, so a
+    missing setting is an error there; in local mode, where all run in one
+    process, a fresh temporary folder takes its place.
     """
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None) or getattr(spark, "_tillroll_checkpoint_base", None)
     if not base:
+        if not re.match(r"local(\[[^,\]]*(,[^\]]*)?\])?$", sc.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         base = tempfile.mkdtemp(prefix="tillroll-checkpoint-")
         spark._tillroll_checkpoint_base = base
     if not sc.getCheckpointDir():
