@@ -8,14 +8,15 @@ fails:
 2. ``no_customer``: ``CustomerID`` is null (a blank one passes and pads to
    ``00000``).
 3. ``not_positive``: ``Quantity`` or ``UnitPrice``, read as a decimal number,
-   is null, NaN, unreadable or not above 0.
+   is null, NaN, unreadable, not above 0 or too large to store.
 4. ``bad_date``: ``InvoiceDate`` is not a real date-time written
    ``yyyy-MM-dd``, optionally followed by a space or ``T`` and
    ``HH:mm[:ss]``.
 
 Survivors are normalised (numbers typed, text stripped, customer numbers
 zero-padded, stock codes upper-cased, descriptions title-cased), get their line
-value and calendar columns, and rows equal in all 15 columns become one.
+value and calendar columns, and rows equal in all 15 columns become one. The
+derived columns follow from the other eight, so those decide what is equal.
 
 Everything is a native Spark expression, so the whole job is one scan, one
 projection pipeline inside whole-stage codegen and a single shuffle for the
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import round_half_even_cents
-from tillroll.functions.schema import CLEAN_COLUMNS
+from tillroll.functions.schema import BUSINESS_COLUMNS, CLEAN_COLUMNS
 from tillroll.functions.text import WHITESPACE_CLASS, strip_whitespace, title_case, zero_pad
 
 # Reject reasons in rule order.
@@ -41,7 +42,11 @@ NUMBER_PATTERN = (
 )
 
 # yyyy-MM-dd, optionally followed by a space or T and HH:mm[:ss].
-DATE_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2})?)?$"
+DATE_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2})?)?\z"
+
+# First values beyond an int and beyond decimal(18,2).
+MAX_QUANTITY = 2.0**31
+MAX_LINE_VALUE = 1e16
 
 TEXT_COLUMNS = ["InvoiceNo", "StockCode", "Description", "CustomerID", "Country"]
 
@@ -76,7 +81,9 @@ def reject_reason(prefix: str = "C") -> Column:
     """The first cleaning rule a raw row fails, or null when it passes all four."""
     quantity = parse_decimal_number(F.col("Quantity"))
     price = parse_decimal_number(F.col("UnitPrice"))
-    positive = F.coalesce(quantity > 0, F.lit(False)) & F.coalesce(price > 0, F.lit(False))
+    # Numbers that the clean types can't hold count as unreadable.
+    fits = (quantity < MAX_QUANTITY) & (F.floor(quantity) * price < MAX_LINE_VALUE)
+    positive = F.coalesce((quantity > 0) & (price > 0) & fits, F.lit(False))
     return (
         F.when(is_cancellation(F.col("InvoiceNo"), prefix), F.lit("cancellation"))
         .when(F.col("CustomerID").isNull(), F.lit("no_customer"))
@@ -85,41 +92,6 @@ def reject_reason(prefix: str = "C") -> Column:
     )
 
 
-def drop_cancellations(df: DataFrame, prefix: str = "C") -> DataFrame:
-    """Drop lines whose invoice number starts with ``prefix``; null invoices are kept."""
-    return df.filter(~is_cancellation(F.col("InvoiceNo"), prefix))
-
-
-def drop_anonymous(df: DataFrame) -> DataFrame:
-    """Drop guest lines, those without a customer number."""
-    return df.filter(F.col("CustomerID").isNotNull())
-
-
-def keep_positive_lines(df: DataFrame) -> DataFrame:
-    """Keep lines whose quantity and price both read as numbers above 0."""
-    return df.filter(
-        F.coalesce(parse_decimal_number(F.col("Quantity")) > 0, F.lit(False))
-        & F.coalesce(parse_decimal_number(F.col("UnitPrice")) > 0, F.lit(False))
-    )
-
-
-def coerce_numbers(df: DataFrame) -> DataFrame:
-    """Quantity to int (integer part, so 0.5 gives 0), price to double."""
-    return df.withColumns(
-        {
-            "Quantity": parse_decimal_number(F.col("Quantity")).try_cast("int"),
-            "UnitPrice": parse_decimal_number(F.col("UnitPrice")),
-        }
-    )
-
-
-def parse_timestamps(df: DataFrame) -> DataFrame:
-    """Parse ``InvoiceDate`` and drop rows whose date cannot be read."""
-    return df.withColumn("InvoiceDate", parse_invoice_timestamp(F.col("InvoiceDate"))).filter(
-        F.col("InvoiceDate").isNotNull()
-    )
-
-
 def normalize_text(df: DataFrame, id_width: int = 5) -> DataFrame:
     """Strip the five text columns; zero-pad customers, upper-case stock codes, title-case descriptions."""
     stripped = {c: strip_whitespace(F.col(c).cast("string")) for c in TEXT_COLUMNS}
@@ -151,18 +123,13 @@ def add_calendar(df: DataFrame) -> DataFrame:
     )
 
 
-def drop_duplicate_lines(df: DataFrame) -> DataFrame:
-    """Merge lines equal in all 15 clean columns (nulls match nulls)."""
-    return df.dropDuplicates(CLEAN_COLUMNS)
-
-
 def annotate_rejects(raw: DataFrame, prefix: str = "C") -> DataFrame:
     """Raw rows with a ``Reason`` column: the first failed rule, or null for rows that pass."""
     return raw.withColumn("Reason", reject_reason(prefix))
 
 
-def normalize_lines(passed: DataFrame, id_width: int = 5) -> DataFrame:
-    """Type, normalise and derive the 15 clean columns of rows that passed the four rules."""
+def normalize_business_columns(passed: DataFrame, id_width: int = 5) -> DataFrame:
+    """Type and normalise the eight business columns of rows that passed the four rules."""
     typed = passed.withColumns(
         {
             "Quantity": parse_decimal_number(F.col("Quantity")).try_cast("int"),
@@ -170,18 +137,27 @@ def normalize_lines(passed: DataFrame, id_width: int = 5) -> DataFrame:
             "InvoiceDate": parse_invoice_timestamp(F.col("InvoiceDate")),
         }
     )
-    return (
-        typed.transform(normalize_text, id_width=id_width)
-        .transform(add_line_value)
-        .transform(add_calendar)
-        .select(*CLEAN_COLUMNS)
-    )
+    return typed.transform(normalize_text, id_width=id_width)
+
+
+def add_derived_columns(lines: DataFrame) -> DataFrame:
+    """Line value and calendar beside the eight business columns."""
+    return lines.transform(add_line_value).transform(add_calendar)
+
+
+def normalize_lines(passed: DataFrame, id_width: int = 5) -> DataFrame:
+    """The 15 clean columns of rows that passed the four rules, copies included."""
+    return normalize_business_columns(passed, id_width).transform(add_derived_columns).select(*CLEAN_COLUMNS)
 
 
 def clean_transactions(raw: DataFrame, prefix: str = "C", id_width: int = 5) -> DataFrame:
-    """The clean fact table: the four rules, normalisation, derived columns and duplicate removal."""
+    """The clean fact table: the four rules, normalisation, duplicate removal and derived columns.
+
+    Copies are merged before anything is derived, so only eight columns are shuffled.
+    """
     passed = raw.filter(reject_reason(prefix).isNull())
-    return normalize_lines(passed, id_width).transform(drop_duplicate_lines)
+    merged = normalize_business_columns(passed, id_width).select(*BUSINESS_COLUMNS).dropDuplicates()
+    return merged.transform(add_derived_columns).select(*CLEAN_COLUMNS)
 
 
 def rejected_lines(raw: DataFrame, prefix: str = "C") -> DataFrame:
@@ -210,10 +186,10 @@ FROM invoice_lines
 """
 
 # DuckDB: the first rule a parsed raw row fails, or null.
-REJECT_REASON_SQL = """
+REJECT_REASON_SQL = f"""
 CASE WHEN coalesce(starts_with(InvoiceNo, 'C'), false) THEN 'cancellation'
      WHEN CustomerID IS NULL THEN 'no_customer'
-     WHEN NOT (coalesce(q > 0, false) AND coalesce(p > 0, false)) THEN 'not_positive'
+     WHEN NOT coalesce(q > 0 AND p > 0 AND q < {MAX_QUANTITY} AND floor(q) * p < {MAX_LINE_VALUE}, false) THEN 'not_positive'
      WHEN ts IS NULL THEN 'bad_date' END
 """
 

@@ -24,7 +24,7 @@ from tillroll.operators.cleaning import (
     reject_reason,
     with_clean_lines,
 )
-from tillroll.operators.ranking import with_global_position
+from tillroll.operators.ranking import value_at, value_runs, with_total
 
 
 def _type_name(data_type: T.DataType) -> str:
@@ -172,19 +172,18 @@ def describe_line_value(values: DataFrame) -> DataFrame:
 
     Quartiles interpolate linearly between order statistics at position
     ``p * (n - 1)`` from 0, as pandas does, computed exactly in decimals from
-    the values at two global positions (range-partitioned, not gathered in one
-    task). All but the count are rounded half up to 2 places.
+    the values at two global positions, counted per distinct value. All but the count are rounded half up to 2 places.
     """
     v = values.select(F.col("TotalLineValue").alias("v")).filter(F.col("v").isNotNull())
-    positioned = with_global_position(v, "v", "pos", "n")
+    runs = with_total(value_runs(v, "v"))
     picks = []
     for k in (1, 2, 3):
-        lo, quarters = _quartile_positions(F.col("n"), k)
-        lo_val = F.max(F.when(F.col("pos") == lo + 1, F.col("v")))
-        hi_val = F.max(F.when(F.col("pos") == F.least(lo + 2, F.col("n")), F.col("v")))
+        lo, quarters = _quartile_positions(F.col("total"), k)
+        lo_val = value_at(lo + 1)
+        hi_val = value_at(F.least(lo + 2, F.col("total")))
         frac = F.max(quarters).cast("decimal(3,2)") / F.lit(4)
         picks.append(F.round(lo_val + (hi_val - lo_val) * frac, 2).cast("double").alias(f"Q{25 * k}"))
-    quartiles = positioned.agg(*picks)
+    quartiles = runs.agg(*picks)
     stats = v.agg(
         F.count(F.lit(1)).alias("Count"),
         average_money(F.sum("v"), F.count(F.lit(1))).alias("Mean"),

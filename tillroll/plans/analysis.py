@@ -9,10 +9,15 @@ stored clean table are in ``tillroll.plans.jobs``.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets, countries, customers, lines, products, quality, reports, rfm, trends
 from tillroll.operators.cleaning import rejected_lines as _rejected_lines
+from tillroll.plans.jobs import job_folder
+from tillroll.sources.files import write_table
 from tillroll.sources.tables import read_clean_lines, read_invoice_lines
 
 
@@ -218,29 +223,36 @@ def monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Chart datasets
+def _charted(spark: SparkSession, tables_dir: str, name: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write a chart's few rows as one file, which keeps their order, and read it back."""
+    path = os.path.join(job_folder(spark, name, tables_dir), "chart")
+    write_table(report(_clean(spark, tables_dir)).coalesce(1), path)
+    return spark.read.parquet(path)
+
+
 def report_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly revenue chart dataset."""
-    return reports.report_monthly_revenue(_clean(spark, tables_dir))
+    """Monthly revenue chart dataset, written for the chart and returned."""
+    return _charted(spark, tables_dir, "report_monthly_revenue", reports.report_monthly_revenue)
 
 
 def report_top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top-customers chart dataset."""
-    return reports.report_top_customers(_clean(spark, tables_dir))
+    """Top-customers chart dataset, written for the chart and returned."""
+    return _charted(spark, tables_dir, "report_top_customers", reports.report_top_customers)
 
 
 def report_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top-products chart dataset."""
-    return reports.report_top_products(_clean(spark, tables_dir))
+    """Top-products chart dataset, written for the chart and returned."""
+    return _charted(spark, tables_dir, "report_top_products", reports.report_top_products)
 
 
 def report_top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top-countries chart dataset."""
-    return reports.report_top_countries(_clean(spark, tables_dir))
+    """Top-countries chart dataset, written for the chart and returned."""
+    return _charted(spark, tables_dir, "report_top_countries", reports.report_top_countries)
 
 
 def report_weekday_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekday orders chart dataset."""
-    return reports.report_weekday_orders(_clean(spark, tables_dir))
+    """Weekday orders chart dataset, written for the chart and returned."""
+    return _charted(spark, tables_dir, "report_weekday_orders", reports.report_weekday_orders)
 
 
 # Data quality

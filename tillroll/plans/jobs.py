@@ -280,7 +280,8 @@ def ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unreadable_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files of the folder's workbook listing that could not be read, with the reason."""
-    return unreadable_files(parse_workbook_files(read_table(spark, tables_dir, "workbook_files")))
+    found = unreadable_files(parse_workbook_files(read_table(spark, tables_dir, "workbook_files")))
+    return found.withColumnRenamed("reason", "Reason")
 
 
 def clean_workbook_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,6 +306,30 @@ def incremental_load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaded_lines(spark, state)
 
 
+def rejected_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load new feed files and return all raw lines that the loads rejected, with the reason, for correction."""
+    from tillroll.streaming.incremental import load_new_feed_files, rejected_feed_lines
+
+    state = job_folder(spark, "rejected_feed_lines", tables_dir)
+    load_new_feed_files(spark, read_invoice_lines(spark, tables_dir), state)
+    return rejected_feed_lines(spark, state)
+
+
+# When customers buy: orders and revenue per weekday and hour.
+BUYING_HOURS_SQL = """
+SELECT DayOfWeek, Hour, COUNT(DISTINCT InvoiceNo) AS Orders, SUM(TotalLineValue) AS Revenue
+FROM fact_lines GROUP BY DayOfWeek, Hour
+"""
+
+
+def query_fact_table(spark: SparkSession, tables_dir: str, sql: str = BUYING_HOURS_SQL) -> DataFrame:
+    """Store the clean lines and answer an analyst's ``SELECT`` over them, under the name ``fact_lines``."""
+    fact_path = os.path.join(job_folder(spark, "query_fact_table", tables_dir), "fact")
+    write_fact_table(clean_transactions(read_invoice_lines(spark, tables_dir)), fact_path)
+    read_fact_table(spark, fact_path).createOrReplaceTempView("fact_lines")
+    return spark.sql(sql)
+
+
 def incremental_ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the folder's new or changed workbook files; return the rows of all current files."""
     from tillroll.streaming.incremental import ingest_new_workbooks, ingested_workbook_rows

@@ -12,8 +12,8 @@ text: strings exactly as stored, whole numbers without a decimal point, other
 numbers as their shortest round-trip decimal, date-formatted serial numbers as
 ``yyyy-MM-dd HH:mm:ss`` to the nearest second, absent cells null.
 
-A file that cannot be read (a lock file, a truncated archive) yields one row
-with ``error`` set and no data; the job goes on. Inputs are never moved or
+A workbook that cannot be read to the end of its first sheet (a lock file, a
+truncated archive) yields one row with ``error`` set and no data; the job goes on. Inputs are never moved or
 deleted.
 """
 
@@ -22,9 +22,12 @@ from __future__ import annotations
 import datetime as dt
 import io
 import re
+import shutil
+import tempfile
 import zipfile
 from collections.abc import Iterator
 from decimal import Decimal
+from typing import IO
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -51,7 +54,8 @@ _BUILTIN_DATE_FORMATS = set(range(14, 23)) | set(range(27, 37)) | {45, 46, 47} |
 _EXCEL_EPOCH = dt.datetime(1899, 12, 30)
 _EXCEL_EPOCH_1904 = dt.datetime(1904, 1, 1)
 _ROWS_PER_BATCH = 4096
-_DEFAULT_MEMBER_LIMIT = 1 << 30
+# Archive members up to this size are unpacked in memory, larger ones to the task's temporary files.
+_UNPACK_IN_MEMORY = 64 << 20
 
 
 def _column_index(ref: str) -> int:
@@ -174,9 +178,16 @@ class _Workbook:
                 elem.clear()
 
 
-def _sheet_records(content: bytes) -> Iterator[list[str | None]]:
+def _complete_records(stream: IO[bytes]) -> Iterator[list[str | None]]:
+    """Records of a workbook whose first sheet can be read to its end; a damaged one raises before the first record."""
+    for _ in _sheet_records(stream):
+        pass
+    return _sheet_records(stream)
+
+
+def _sheet_records(stream: IO[bytes]) -> Iterator[list[str | None]]:
     """The eight business cells of every data row of a workbook's first sheet."""
-    workbook = _Workbook(zipfile.ZipFile(io.BytesIO(content)))
+    workbook = _Workbook(zipfile.ZipFile(stream))
     rows = workbook.rows()
     header = next(rows, None)
     if header is None:
@@ -190,36 +201,37 @@ def _sheet_records(content: bytes) -> Iterator[list[str | None]]:
         yield [row[i] if i is not None and i < len(row) else None for i in picks]
 
 
-def _file_records(path: str, content: bytes | None, member_limit: int) -> Iterator[tuple]:
+def _file_records(path: str, content: bytes | None) -> Iterator[tuple]:
     """``(member, cells, error)`` for one listed file."""
     lower = path.lower()
     try:
         if content is None:
             raise ValueError("no content")
         if lower.endswith(".xlsx"):
-            for cells in _sheet_records(content):
+            for cells in _complete_records(io.BytesIO(content)):
                 yield None, cells, None
         elif lower.endswith(".zip"):
             archive = zipfile.ZipFile(io.BytesIO(content))
             members = [m for m in archive.infolist() if m.filename.lower().endswith(".xlsx") and not m.is_dir()]
             for info in members:
                 try:
-                    if info.file_size > member_limit:
-                        raise ValueError(f"member larger than {member_limit} bytes")
-                    for cells in _sheet_records(archive.read(info)):
-                        yield info.filename, cells, None
+                    with tempfile.SpooledTemporaryFile(_UNPACK_IN_MEMORY) as unpacked:
+                        with archive.open(info) as packed:
+                            shutil.copyfileobj(packed, unpacked)
+                        for cells in _complete_records(unpacked):
+                            yield info.filename, cells, None
                 except Exception as exc:
                     yield info.filename, None, f"{type(exc).__name__}: {exc}"
     except Exception as exc:
         yield None, None, f"{type(exc).__name__}: {exc}"
 
 
-def _parse_partition(batches: Iterator[pd.DataFrame], member_limit: int) -> Iterator[pd.DataFrame]:
+def _parse_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [f.name for f in WORKBOOK_ROWS_SCHEMA.fields]
     out: list[list] = []
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            for member, cells, error in _file_records(path, content, member_limit):
+            for member, cells, error in _file_records(path, content):
                 if error is not None:
                     out.append([path, member] + [None] * len(BUSINESS_COLUMNS) + [error])
                 else:
@@ -237,8 +249,7 @@ def is_workbook_or_archive(path_col) -> F.Column:
     return lower.endswith(".xlsx") | lower.endswith(".zip")
 
 
-def parse_workbook_files(files: DataFrame, num_partitions: int | None = None,
-                         member_limit: int = _DEFAULT_MEMBER_LIMIT) -> DataFrame:
+def parse_workbook_files(files: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Sheet rows and unreadable-file markers of every workbook or archive in a file listing.
 
     Output: ``path``, ``member`` (archive member, null for a plain workbook),
@@ -251,7 +262,7 @@ def parse_workbook_files(files: DataFrame, num_partitions: int | None = None,
     parts = num_partitions or max(spark.sparkContext.defaultParallelism, 1)
     chosen = files.filter(is_workbook_or_archive(F.col("path"))).select("path", "content")
     spread = chosen.repartition(parts, "path")
-    return spread.mapInPandas(lambda it: _parse_partition(it, member_limit), WORKBOOK_ROWS_SCHEMA)
+    return spread.mapInPandas(_parse_partition, WORKBOOK_ROWS_SCHEMA)
 
 
 def workbook_rows(parsed: DataFrame) -> DataFrame:
