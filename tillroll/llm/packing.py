@@ -96,36 +96,44 @@ class OpenBins:
         return None
 
 
-def plan_bins(counts: dict[int, int], capacity: int) -> dict[int, list[tuple[int, int, int]]]:
+def plan_bins(counts: dict[int, int], capacity: int) -> dict[int, list[tuple[int, int, int, int]]]:
     """Best-fit decreasing for ``counts[length]`` pieces of each length.
 
-    Returns runs ``(first rank, first bin, offset)`` for each length: the
-    piece of rank ``r`` goes to bin ``first bin + r - first rank`` of the last
-    run that begins at or before ``r``. Bins that are equally full are filled
-    as runs, so the work depends on the number of lengths, not of pieces.
+    Returns runs ``(first rank, first bin, offset, each)`` for each length. The
+    pieces of a run fill one bin after the other with ``each`` pieces, the
+    first of them at ``offset``. The tightest bin for a piece stays the
+    tightest for the next of its length until it is full, so bins that are
+    equally full are filled as one run, and the work depends on the number of
+    lengths, not of pieces.
     """
-    tree, bins, opened = OpenBins(capacity), {}, 0
-    plan = {}
+    tree, bins, opened, plan = OpenBins(capacity), {}, 0, {}
+
+    def leave(remaining: int, first: int, size: int) -> None:
+        if remaining and size:
+            bins.setdefault(remaining, []).append((first, size))
+            tree.mark(remaining, True)
+
     for length in sorted(counts, reverse=True):
         rank, runs = 0, []
         while rank < counts[length]:
             left = counts[length] - rank
             remaining = tree.tightest(length)
             if remaining is None:
-                remaining, first, size = capacity, opened, left
-                opened += left
+                remaining, first = capacity, opened
+                size = -(-left // (capacity // length))
+                opened += size
             else:
                 first, size = bins[remaining].pop()
-                if size > left:
-                    bins[remaining].append((first + left, size - left))
-                    size = left
-                if not bins[remaining]:
-                    tree.mark(remaining, False)
-            runs.append((rank, first, capacity - remaining))
-            rank += size
-            if remaining > length:
-                bins.setdefault(remaining - length, []).append((first, size))
-                tree.mark(remaining - length, True)
+                tree.mark(remaining, bool(bins[remaining]))
+            each = remaining // length
+            placed = min(left, size * each)
+            full, over = divmod(placed, each)
+            runs.append((rank, first, capacity - remaining, each))
+            rank += placed
+            leave(remaining - each * length, first, full)
+            leave(remaining - over * length, first + full, size - full if not over else 1)
+            if over:
+                leave(remaining, first + full + 1, size - full - 1)
         plan[length] = runs
     return plan
 
@@ -178,8 +186,9 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
             places = []
             for length, rank in zip(batch["length"], batch["_rank"] + batch["_before"]):
                 runs = plan.value[length]
-                first_rank, first_bin, offset = runs[bisect_right(runs, (rank, float("inf"))) - 1]
-                places.append((first_bin + rank - first_rank, offset))
+                first_rank, first_bin, offset, each = runs[bisect_right(runs, (rank, float("inf"))) - 1]
+                ahead, within = divmod(rank - first_rank, each)
+                places.append((first_bin + ahead, offset + within * length))
             batch[["sequence_id", "offset"]] = pd.DataFrame(places, index=batch.index, columns=["s", "o"], dtype="int64")
             yield batch.drop(columns=["_rank", "_before"])
 
