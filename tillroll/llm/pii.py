@@ -163,13 +163,17 @@ class SkipChainField:
 def train_field(texts: list[str], steps: int = 300) -> SkipChainField:
     """Learn from what the patterns find: how each kind looks, what follows what, and how alike mentions are.
 
-    A site that matches no pattern counts as none of the kinds.
+    A site that matches no pattern counts as none of the kinds, unless it names
+    something that a pattern found elsewhere in the text: what such sites are is
+    for the field to say, so nothing is learnt from them.
     """
     looks, kinds = [np.zeros(15)], [_OTHER]
     chain, skip = np.ones((_OTHER + 1, _OTHER + 1)), np.ones((_OTHER + 1, _OTHER + 1)) + 200 * np.eye(_OTHER + 1)
     for text in texts:
         known = pattern_spans(text)
-        nodes = sorted([*known, *(Span(start, _OTHER, end) for start, end in open_sites(text, known))])
+        named = {_name_of(text[span.start:span.end]) for span in known}
+        nodes = sorted([*known, *(Span(start, _OTHER, end) for start, end in open_sites(text, known)
+                                  if _name_of(text[start:end]) not in named)])
         looks += [site_features(text, node.start, node.end) for node in nodes]
         kinds += [node.kind for node in nodes]
         for before, after in zip(nodes, nodes[1:]):
