@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tillroll.llm import (byte_bpe, chat_format, exact_dedup, packing, pii, quality_classifier, quality_rules, simhash,
                           suffix_dedup, toxicity)
-from tillroll.llm.common import located, tokenizer_file
+from tillroll.llm.common import located, tokenizer_file, training_sample
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, digest string"
 WORDS = "the quick brown fox jumps over a lazy dog near some river bank while birds sing old songs again".split()
@@ -153,6 +153,13 @@ def test_quality_rules_count_and_judge(docs, empty):
     assert quality_rules.judge_texts(empty, field).count() == 0
 
 
+def test_training_sample_takes_the_smallest_hashes(spark, empty):
+    rows = spark.range(20_000).withColumnRenamed("id", "doc_id").withColumn("place", F.xxhash64("doc_id"))
+    expected = {row.doc_id for row in rows.orderBy("place").limit(500).collect()}
+    assert {row.doc_id for row in training_sample(rows, 500).collect()} == expected
+    assert training_sample(rows, 30_000).count() == 20_000 and training_sample(empty, 5).count() == 0
+
+
 def test_viterbi_finds_the_best_labelling():
     rng = np.random.default_rng(2)
     field = quality_rules.LineField(rng.normal(size=(35, 2)), rng.normal(size=(2, 2)))

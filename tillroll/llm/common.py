@@ -43,6 +43,18 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def training_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows, the same ones every time: those whose ``doc_id`` has the smallest hashes.
+
+    Every task would send its own ``max_rows`` smallest to Spark's driver. So a
+    threshold on the hash first leaves about twice as many rows as are wanted in
+    all tasks together, and what the driver receives doesn't grow with the corpus.
+    """
+    place = F.xxhash64("doc_id")
+    threshold = min(-(1 << 63) + (max_rows << 65) // max(rows.count(), 1), (1 << 63) - 1)
+    return rows.filter(place <= F.lit(threshold)).orderBy(place, "doc_id").limit(max_rows)
+
+
 def store(df: DataFrame, name: str) -> str:
     """Write ``df`` to a new folder below the shared checkpoint folder and return its path."""
     path = f"{checkpoint_dir(df.sparkSession)}/corpus/{name}-{uuid.uuid4().hex}"

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import read_documents, whole_text
+from tillroll.llm.common import read_documents, training_sample, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
 MIN_CERTAINTY = 0.9
@@ -195,9 +195,9 @@ def train_field(texts: list[str], steps: int = 300) -> SkipChainField:
 
 def fit_field(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS,
               max_chars: int = TRAINING_CHARS) -> SkipChainField:
-    """Train on at most ``max_documents`` texts with digits, up to ``max_chars`` long, chosen by a hash of the text."""
-    usable = docs.filter(F.col("text").rlike("[0-9]{3}") & (F.length("text") <= max_chars)).select("text")
-    rows = usable.orderBy(F.xxhash64("text"), "text").limit(max_documents).collect()
+    """Train on at most ``max_documents`` texts with digits, up to ``max_chars`` long, chosen by a hash of ``doc_id``."""
+    usable = docs.filter(F.col("text").rlike("[0-9]{3}") & (F.length("text") <= max_chars))
+    rows = training_sample(usable.select("doc_id", "text"), max_documents).select("text").collect()
     return train_field([row["text"] for row in rows])
 
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import read_documents, whole_text
+from tillroll.llm.common import read_documents, training_sample, whole_text
 from tillroll.sources.tables import read_table
 
 TRAINING_DOCUMENTS = 6000
@@ -103,7 +103,7 @@ def fit_views(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_
     Returns None if the sample lacks one of the two labels.
     """
     sample = docs.join(labels.select("doc_id", "quality"), "doc_id", "left").filter(F.length("text") <= 20_000)
-    rows = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).toPandas()
+    rows = training_sample(sample, max_documents).toPandas()
     known = rows["quality"].fillna(-1).to_numpy(np.int64)
     if not {0, 1} <= set(known):
         return None

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import read_documents, whole_text
+from tillroll.llm.common import read_documents, training_sample, whole_text
 from tillroll.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -145,7 +145,7 @@ def train_line_field(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENT
     line is content.
     """
     usable = labelled.filter(F.col("quality").isNotNull() & (F.length("text") <= max_chars))
-    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).select("text", "quality").collect()
+    sample = training_sample(usable, max_documents).select("text", "quality").collect()
     rows = [(line_features(_lines_with_words(row["text"])), row["quality"]) for row in sample]
     rows = [(features, quality) for features, quality in rows if len(features)]
     if not rows:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import read_documents, whole_text
+from tillroll.llm.common import read_documents, training_sample, whole_text
 from tillroll.llm.quality_classifier import fit_logistic
 from tillroll.sources.tables import read_table
 
@@ -228,7 +228,7 @@ def fit_toxicity(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS,
     few rows of either kind.
     """
     usable = labelled.filter(F.col("toxic").isNotNull() & (F.length("text") <= max_chars))
-    rows = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).select("text", "toxic").collect()
+    rows = training_sample(usable, max_documents).select("text", "toxic").collect()
     toxic = np.array([row["toxic"] for row in rows], int)
     if min((toxic == 0).sum(), (toxic == 1).sum()) < 8:
         return None
