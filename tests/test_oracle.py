@@ -5,7 +5,8 @@ import os
 import pytest
 
 from tests.helpers import assert_same_rows, duckdb_result
-from tillroll.operators import baskets, cleaning, countries, customers, lines, products, quality, reports, rfm, trends
+from tillroll.operators import (affinity, baskets, cleaning, countries, customers, lines, products, quality, reports,
+                                retention, returns, rfm, trends)
 from tillroll.plans import analysis
 
 CASES = [
@@ -57,6 +58,9 @@ CASES = [
     ("rejected_lines", analysis.rejected_lines, quality.REJECTED_LINES_SQL),
     ("describe_line_value", analysis.describe_line_value, quality.DESCRIBE_LINE_VALUE_SQL),
     ("summarize_dataset", analysis.summarize_dataset, quality.SUMMARIZE_DATASET_SQL),
+    ("cohort_retention", analysis.cohort_retention, retention.COHORT_RETENTION_SQL),
+    ("net_product_revenue", analysis.net_product_revenue, returns.NET_PRODUCT_REVENUE_SQL),
+    ("products_bought_together", analysis.products_bought_together, affinity.PRODUCTS_BOUGHT_TOGETHER_SQL),
 ]
 
 

@@ -77,13 +77,15 @@ def is_cancellation(invoice_no: Column, prefix: str = "C") -> Column:
     return F.coalesce(invoice_no.cast("string").startswith(prefix), F.lit(False))
 
 
+def _is_positive(quantity: Column, price: Column) -> Column:
+    """True when both numbers are above 0 and the clean types can hold them; never null."""
+    fits = (quantity < MAX_QUANTITY) & (F.floor(quantity) * price < MAX_LINE_VALUE)
+    return F.coalesce((quantity > 0) & (price > 0) & fits, F.lit(False))
+
+
 def reject_reason(prefix: str = "C") -> Column:
     """The first cleaning rule a raw row fails, or null when it passes all four."""
-    quantity = parse_decimal_number(F.col("Quantity"))
-    price = parse_decimal_number(F.col("UnitPrice"))
-    # Numbers that the clean types can't hold count as unreadable.
-    fits = (quantity < MAX_QUANTITY) & (F.floor(quantity) * price < MAX_LINE_VALUE)
-    positive = F.coalesce((quantity > 0) & (price > 0) & fits, F.lit(False))
+    positive = _is_positive(parse_decimal_number(F.col("Quantity")), parse_decimal_number(F.col("UnitPrice")))
     return (
         F.when(is_cancellation(F.col("InvoiceNo"), prefix), F.lit("cancellation"))
         .when(F.col("CustomerID").isNull(), F.lit("no_customer"))
@@ -92,6 +94,16 @@ def reject_reason(prefix: str = "C") -> Column:
     )
 
 
+def is_return(prefix: str = "C") -> Column:
+    """True for a cancellation with a negative quantity that passes all other rules."""
+    return (
+        is_cancellation(F.col("InvoiceNo"), prefix)
+        & F.col("CustomerID").isNotNull()
+        & _is_positive(-parse_decimal_number(F.col("Quantity")), parse_decimal_number(F.col("UnitPrice")))
+        & parse_invoice_timestamp(F.col("InvoiceDate")).isNotNull()
+    )
+
+
 def normalize_text(df: DataFrame, id_width: int = 5) -> DataFrame:
     """Strip the five text columns; zero-pad customers, upper-case stock codes, title-case descriptions."""
     stripped = {c: strip_whitespace(F.col(c).cast("string")) for c in TEXT_COLUMNS}
@@ -155,7 +167,15 @@ def clean_transactions(raw: DataFrame, prefix: str = "C", id_width: int = 5) ->
 
     Copies are merged before anything is derived, so only eight columns are shuffled.
     """
-    passed = raw.filter(reject_reason(prefix).isNull())
+    return _merge_lines(raw.filter(reject_reason(prefix).isNull()), id_width)
+
+
+def clean_sales_and_returns(raw: DataFrame, prefix: str = "C", id_width: int = 5) -> DataFrame:
+    """The clean lines together with returns, cleaned alike; returns have negative quantities and values."""
+    return _merge_lines(raw.filter(reject_reason(prefix).isNull() | is_return(prefix)), id_width)
+
+
+def _merge_lines(passed: DataFrame, id_width: int) -> DataFrame:
     merged = normalize_business_columns(passed, id_width).select(*BUSINESS_COLUMNS).dropDuplicates()
     return merged.transform(add_derived_columns).select(*CLEAN_COLUMNS)
 
@@ -193,8 +213,16 @@ CASE WHEN coalesce(starts_with(InvoiceNo, 'C'), false) THEN 'cancellation'
      WHEN ts IS NULL THEN 'bad_date' END
 """
 
-# DuckDB: normalised lines that pass the four rules, before the duplicate merge.
-PASSED_LINES_SQL = rf"""
+# DuckDB: true for a return.
+IS_RETURN_SQL = f"""
+coalesce(starts_with(InvoiceNo, 'C') AND CustomerID IS NOT NULL AND ts IS NOT NULL
+         AND q < 0 AND p > 0 AND -q < {MAX_QUANTITY} AND floor(-q) * p < {MAX_LINE_VALUE}, false)
+"""
+
+
+def normalized_lines_sql(condition: str) -> str:
+    """DuckDB: normalised lines of the parsed raw rows that meet ``condition``, before the duplicate merge."""
+    return rf"""
 SELECT
   regexp_replace(InvoiceNo, '^{_WS}+|{_WS}+$', '', 'g') AS InvoiceNo,
   upper(regexp_replace(StockCode, '^{_WS}+|{_WS}+$', '', 'g')) AS StockCode,
@@ -217,10 +245,14 @@ SELECT
 FROM (
   SELECT *, regexp_replace(CustomerID, '^{_WS}+|{_WS}+$', '', 'g') AS cid
   FROM ({PARSED_LINES_SQL}) parsed
-  WHERE ({REJECT_REASON_SQL}) IS NULL
+  WHERE {condition}
 ) passed
 """
 
+
+# DuckDB: normalised lines that pass the four rules, before the duplicate merge.
+PASSED_LINES_SQL = normalized_lines_sql(f"({REJECT_REASON_SQL}) IS NULL")
+
 # DuckDB: the clean table.
 CLEAN_LINES_SQL = f"SELECT DISTINCT * FROM ({PASSED_LINES_SQL}) lines"
 

@@ -14,7 +14,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, countries, customers, lines, products, quality, reports, rfm, trends
+from tillroll.operators import (affinity, baskets, countries, customers, lines, products, quality, reports, retention,
+                                returns, rfm, trends)
+from tillroll.operators.cleaning import clean_sales_and_returns
 from tillroll.operators.cleaning import rejected_lines as _rejected_lines
 from tillroll.plans.jobs import job_folder
 from tillroll.sources.files import write_table
@@ -296,3 +298,24 @@ def approx_describe_line_value(spark: SparkSession, tables_dir: str) -> DataFram
 def summarize_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row summary of the clean lines."""
     return quality.summarize_dataset(_clean(spark, tables_dir))
+
+
+# Retention, returns and affinity
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity and revenue of each month's new customers in that and later months."""
+    return retention.cohort_retention(_clean(spark, tables_dir))
+
+
+def repeat_purchase_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each customer is to buy again within 30 days, and whether they did."""
+    return retention.repeat_purchase_scores(_clean(spark, tables_dir))
+
+
+def net_product_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, returns and what is left of each stock code's revenue."""
+    return returns.net_product_revenue(clean_sales_and_returns(read_invoice_lines(spark, tables_dir)))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pairs found together in at least 1 % of all orders."""
+    return affinity.products_bought_together(_clean(spark, tables_dir))

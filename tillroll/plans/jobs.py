@@ -18,8 +18,10 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.schema import BUSINESS_COLUMNS
 from tillroll.operators import baskets, countries, customers, lines, products, quality, reports, trends
-from tillroll.operators.cleaning import REJECT_REASONS, annotate_rejects, clean_transactions
+from tillroll.operators.cleaning import (REJECT_REASONS, annotate_rejects, clean_transactions, normalize_lines,
+                                         reject_reason, rejected_lines)
 from tillroll.session import checkpoint_dir
 from tillroll.sources.csv_exports import parse_csv_exports, write_csv
 from tillroll.sources.files import read_fact_table, write_fact_table, write_table
@@ -284,17 +286,41 @@ def unreadable_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumnRenamed("reason", "Reason")
 
 
+def _uploaded_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed workbook rows with the columns of the raw feed lines."""
+    return workbook_rows(parsed).select(
+        *[F.col(c) for c in BUSINESS_COLUMNS],
+        F.col("path").alias("source_file"),
+        F.lit(None).cast("timestamp_ntz").alias("received_at"),
+    )
+
+
 def clean_workbook_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole cleaning job from uploaded workbooks and archives to the stored clean line table."""
     out = job_folder(spark, "clean_workbook_uploads", tables_dir)
     parsed = _parse_and_stage(spark, tables_dir, out)
-    raw = workbook_rows(parsed).select(
-        *[F.col(c) for c in ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice",
-                             "CustomerID", "Country"]],
-        F.col("path").alias("source_file"),
-        F.lit(None).cast("timestamp_ntz").alias("received_at"),
-    )
-    return run_cleaning(spark, raw, out).clean
+    return run_cleaning(spark, _uploaded_lines(parsed), out).clean
+
+
+def consolidate_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One stored fact table from feed lines, uploaded workbooks and CSV exports; lines equal in all columns become one.
+
+    Unreadable workbooks and rejected rows are kept beside it with their
+    reasons. Raises when the stored row count differs from the rows written.
+    """
+    out = job_folder(spark, "consolidate_sales", tables_dir)
+    uploads = _uploaded_lines(_parse_and_stage(spark, tables_dir, out))
+    raw = read_invoice_lines(spark, tables_dir).unionByName(uploads)
+    write_table(rejected_lines(raw), os.path.join(out, "rejected"))
+    exports = parse_csv_exports(read_table(spark, tables_dir, "csv_exports"))
+    lines_of_all = normalize_lines(raw.filter(reject_reason().isNull())).unionByName(exports).dropDuplicates()
+    written = Observation("consolidated")
+    fact_path = os.path.join(out, "fact")
+    write_fact_table(lines_of_all, fact_path, written=written)
+    stored = read_fact_table(spark, fact_path)
+    if stored.count() != written.get["rows"]:
+        raise RuntimeError(f"stored {stored.count()} rows but wrote {written.get['rows']}")
+    return stored
 
 
 def incremental_load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
