@@ -207,6 +207,30 @@ def test_classifier_on_odd_rows(docs, empty):
     assert quality_classifier.score_quality(empty, None).count() == 0
 
 
+def test_few_labels_among_many_documents_are_learnt_from(spark):
+    # Made up for the test: one document in a hundred has a label, fewer than a sample of all would hold.
+    rows = spark.range(3000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "Good long words. " * 9).otherwise("$$$ BUY ### NOW ").alias(
+            "text"), F.lit("en").alias("lang"), (F.col("id") % 2).cast("string").alias("source"), F.lit(9).alias("n_chars"))
+    labels = rows.filter("doc_id % 101 = 0").select("doc_id", (1 - F.col("doc_id") % 2).cast("int").alias("quality"))
+    weights = quality_classifier.fit_views(rows, labels, max_documents=20)
+    scores = quality_classifier.score_quality(rows, weights).toPandas()
+    assert (scores["predicted"] == 1 - scores["doc_id"] % 2).all()
+
+
+def test_surest_documents_are_found_among_all(spark):
+    number = F.col("id").cast("int")
+    rows = spark.range(500).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), number).alias("text"), F.col(
+        "id").cast("string").alias("lang"), F.lit("x").alias("source"), F.lit(5).alias("n_chars"))
+    by_length = np.zeros(quality_classifier._TEXT_VIEW)
+    by_length[len(quality_classifier._MARKS) + 3] = 1
+    surest = quality_classifier.surest_of(quality_classifier._with_views(rows.repartition(7)), 10)
+    for chosen in ([*range(5), *range(495, 500)], [*range(5, 10), *range(490, 495)]):
+        views, labels = surest([by_length, np.zeros(129)], 0.5)[1]
+        assert labels.tolist() == [0] * 5 + [1] * 5
+        assert (views == [quality_classifier.metadata_view(str(i), "x", 5) for i in chosen]).all()
+
+
 def test_personal_data_is_consistent_within_a_document(spark, docs, empty):
     # Made-up numbers and addresses.
     text = "call +1 (017) 555-7713 or later 017 555 7713, not 123 456 7890. a.b@x.example 10.0.0.1 10.0.0.999"

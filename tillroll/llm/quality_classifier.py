@@ -1,30 +1,32 @@
 """Quality scores from two views of a page that teach each other (co-training).
 
 One classifier sees only the text, the other only the metadata. In every round
-each labels the unlabelled documents it is surest of, and the other learns from
-those labels. Both are then calibrated on documents held back for it, and their
-log-odds are added.
+both score all unlabelled documents, each labels those it is surest of, and the
+other learns from these labels. Both are then calibrated on documents held back
+for it, and their log-odds are added.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import read_documents, training_sample, whole_text
+from tillroll.llm.common import read_documents, stored, training_sample, whole_text
 from tillroll.sources.tables import read_table
 
 TRAINING_DOCUMENTS = 6000
 ROUNDS = 5
+HANDED_OVER = 400
 
 _SUFFIXES = 256
 _BUCKETS = 128
 _MARKS = "#*$%&|<>!?.,;:\n\""
+_TEXT_VIEW = len(_MARKS) + 6 + _SUFFIXES
 _SCORES_SCHEMA = "doc_id long, text_score double, metadata_score double, score double, predicted int"
 
 
@@ -68,50 +70,114 @@ def _chance(logit: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> list[np.ndarray]:
-    """Weights for both views, calibration included; ``labels`` is 0, 1 or -1 for unlabelled.
+def co_train(views: list[np.ndarray], labels: np.ndarray, surest: Callable, share: float,
+             rounds: int = ROUNDS) -> list[np.ndarray]:
+    """Weights for both views of the labelled documents, calibration included.
 
-    Each round every view hands the other its surest tenth of the unlabelled
-    documents at either end, in the proportion of the known labels.
+    In every round ``surest(weights, share)`` gives for each view the rows and
+    labels that the other view hands to it. ``share`` is that of label 1 among
+    all labelled documents, which ``labels`` need not keep to.
     """
-    known = labels >= 0
-    held = known & (np.arange(len(labels)) % 4 == 0)
-    taught = [np.where(held, -1, labels) for _ in views]
-    share = labels[known].mean()
+    held = np.arange(len(labels)) % 4 == 0
+    taught = [(view[~held], labels[~held]) for view in views]
     for _ in range(rounds):
-        weights = [fit_logistic(view[own >= 0], own[own >= 0]) for view, own in zip(views, taught)]
-        for teacher, pupil in ((0, 1), (1, 0)):
-            free = np.flatnonzero(~known & (taught[pupil] < 0))
-            surest = free[np.argsort(views[teacher][free] @ weights[teacher])]
-            taken = len(free) // 10
-            low, high = round(taken * (1 - share)), round(taken * share)
-            taught[pupil][surest[:low]] = 0
-            taught[pupil][surest[len(surest) - high:]] = 1
-    calibrated = []
+        handed = surest([fit_logistic(*own) for own in taught], share)
+        taught = [tuple(map(np.concatenate, zip(own, new))) for own, new in zip(taught, handed)]
+    drawn, calibrated = labels.mean(), []
     for view, own in zip(views, taught):
-        weights = fit_logistic(view[own >= 0], own[own >= 0])
+        weights = fit_logistic(*own)
         slope, shift = fit_logistic(np.stack([view[held] @ weights, np.ones(held.sum())], 1), labels[held], ridge=1e-3)
         weights = weights * max(slope, 0.0)
+        shift += np.log(share / (1 - share)) - np.log(drawn / (1 - drawn))
         weights[view.shape[1] - 1 if view.shape[1] == _BUCKETS + 1 else len(_MARKS) + 5] += shift
         calibrated.append(weights)
     return calibrated
 
 
+def _with_views(docs: DataFrame) -> DataFrame:
+    """``doc_id``, both views of each whole document in one binary column, and a ``key`` that only equal rows share."""
+
+    def view(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [np.concatenate([text_view(text), own]).astype(np.float32).tobytes()
+                    for text, own in zip(batch["text"], _metadata_rows(batch))]
+            yield batch[["doc_id", "key"]].assign(views=rows)
+
+    columns = ["lang", "source", "n_chars"]
+    key = F.xxhash64("doc_id", "text", *columns).alias("key")
+    return docs.select("doc_id", key, whole_text().alias("text"), *columns).mapInPandas(
+        view, "doc_id long, key long, views binary")
+
+
+def _split_views(views: pd.Series) -> list[np.ndarray]:
+    rows = np.frombuffer(b"".join(views), np.float32).reshape(len(views), _TEXT_VIEW + _BUCKETS + 1)
+    return [rows[:, :-_BUCKETS - 1].astype(float), rows[:, -_BUCKETS - 1:].astype(float)]
+
+
+def surest_of(unlabelled: DataFrame, size: int = HANDED_OVER) -> Callable:
+    """What :func:`co_train` asks for in each round, found among all rows of ``unlabelled``.
+
+    Each view hands over the ``size`` documents (at most a tenth of all) that it
+    is surest of and has not handed over before, in the proportion of the
+    labels. Each task sends only the scores of its own surest documents to
+    Spark's driver, which then fetches the views of those chosen.
+    """
+    size = min(size, unlabelled.count() // 10)
+    before = [np.zeros(0, np.int64), np.zeros(0, np.int64)]
+
+    def surest(weights: list[np.ndarray], share: float) -> list[tuple[np.ndarray, np.ndarray]]:
+        high = round(size * share)
+
+        def ends(scores: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+            # Equal scores, frequent with metadata, are put in order by the key, which is a hash.
+            scores = scores.drop_duplicates("key").sort_values(["logit", "key"])
+            return scores[:size - high], scores[max(len(scores) - high, 0):]
+
+        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            best = [pd.DataFrame({"key": np.zeros(0, np.int64), "logit": np.zeros(0)})] * 2
+            for batch in batches:
+                for teacher, view in enumerate(_split_views(batch["views"])):
+                    scores = pd.DataFrame({"key": batch["key"], "logit": view @ weights[teacher]})
+                    free = scores[~scores["key"].isin(before[teacher])]
+                    best[teacher] = pd.concat(ends(pd.concat([best[teacher], free])))
+            yield from (own.assign(teacher=teacher)[["teacher", "key", "logit"]] for teacher, own in enumerate(best))
+
+        scores = unlabelled.mapInPandas(score, "teacher int, key long, logit double").toPandas()
+        chosen = [ends(scores[scores["teacher"] == teacher]) for teacher in (0, 1)]
+        keys = [np.concatenate([low["key"], top["key"]]) for low, top in chosen]
+        wanted = np.unique(np.concatenate(keys)).tolist()
+        rows = unlabelled.filter(F.col("key").isin(wanted)).toPandas().drop_duplicates("key").set_index("key")["views"]
+        handed = []
+        for pupil, teacher in ((0, 1), (1, 0)):
+            before[teacher] = np.concatenate([before[teacher], keys[teacher]])
+            labels = np.repeat([0, 1], list(map(len, chosen[teacher])))
+            handed.append((_split_views(rows.loc[keys[teacher]])[pupil], labels))
+        return handed
+
+    return surest
+
+
 def fit_views(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> list[np.ndarray] | None:
-    """Co-train on a sample of at most ``max_documents`` documents, labelled or not, chosen by a hash of ``doc_id``.
+    """Co-train on at most ``max_documents`` labelled documents, chosen by a hash of ``doc_id``, and all unlabelled ones.
 
-    Returns None if the sample lacks one of the two labels.
+    Up to half of the sample has either label, so a rare one is learnt too.
+    Returns None if no document has one of the two labels.
     """
-    sample = docs.join(labels.select("doc_id", "quality"), "doc_id", "left").filter(F.length("text") <= 20_000)
-    rows = training_sample(sample, max_documents).toPandas()
-    known = rows["quality"].fillna(-1).to_numpy(np.int64)
-    if not {0, 1} <= set(known):
+    known = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("quality"))
+    # Views are much smaller than texts, so only they are moved to meet the labels.
+    viewed = stored(_with_views(docs).join(known, "doc_id", "left"), "views")
+    counts = {row["quality"]: row["count"] for row in viewed.groupBy("quality").count().collect()}
+    if not {0, 1} <= set(counts):
         return None
-    return co_train((np.stack([text_view(text) for text in rows["text"]]), _metadata_rows(rows)), known)
+    halves = [training_sample(viewed.filter(F.col("quality") == label), max_documents // 2) for label in (0, 1)]
+    rows = halves[0].union(halves[1]).toPandas().sort_values("key")
+    return co_train(_split_views(rows["views"]), rows["quality"].to_numpy(), surest_of(viewed.filter("quality IS NULL")),
+                    counts[1] / (counts[0] + counts[1]))
 
 
 def _metadata_rows(rows: pd.DataFrame) -> np.ndarray:
-    return np.stack([metadata_view(*row) for row in zip(rows["lang"], rows["source"], rows["n_chars"])])
+    return np.array([metadata_view(*row) for row in zip(rows["lang"], rows["source"], rows["n_chars"])]).reshape(
+        -1, _BUCKETS + 1)
 
 
 def score_quality(docs: DataFrame, weights: list[np.ndarray] | None) -> DataFrame:
