@@ -245,6 +245,15 @@ def test_personal_data_is_consistent_within_a_document(spark, docs, empty):
     assert pii.locate_personal_data(empty, field).count() == 0
 
 
+def test_one_full_number_is_found_in_all_its_careless_mentions():
+    # Made-up numbers.
+    text = "call +1 (017) 555-7713 or later 017 555 7713, not 123 456 7890. a.b@x.example 10.0.0.1 10.0.0.999"
+    field = pii.train_field([text, "mail c@d.example", "4111 1111 1111 1111"] * 50)
+    text = "call +1 (017) 555-7713" + " or 017 555 7713, not 123 456 7890" * 60
+    found = [text[span.start:span.end] for span in pii.find_spans(text, field)[1]]
+    assert found == ["+1 (017) 555-7713"] + ["017 555 7713"] * 60
+
+
 def test_preference_pairs_share_their_prompt(spark):
     # Made-up turns.
     shared = [(0, "user", "Hi"), (1, "assistant", "Hello"), (2, "user", None)]

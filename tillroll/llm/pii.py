@@ -39,6 +39,7 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # After a blank only a short group goes on with the same number.
 _NUMBER = re.compile(r"[+(]?[0-9][0-9().-]*(?:\x20[0-9(][0-9().-]{0,8}(?![0-9]))*")
 _SAME_DIGITS = 7
+_STILL = 1e-3
 _SPANS_SCHEMA = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
 
 
@@ -118,43 +119,58 @@ def _name_of(site: str) -> str:
 class SkipChainField:
     """Weights of the field: looks, neighbours in the text, and mentions of the same thing."""
 
-    def __init__(self, look: np.ndarray, chain: np.ndarray, skip: np.ndarray):
-        self.look, self.chain, self.skip = look, chain, skip
+    def __init__(self, look: np.ndarray, chain: np.ndarray, skip: np.ndarray, share: np.ndarray):
+        self.look, self.chain, self.skip, self.share = look, chain, skip, share
 
-    def label(self, text: str, known: list[Span], sites: list[tuple[int, int]], rounds: int = 10) -> np.ndarray:
+    def label(self, text: str, known: list[Span], sites: list[tuple[int, int]]) -> np.ndarray:
         """Chance of each kind (last: none) for each open site, by loopy sum-product message passing.
 
         Known spans take part with their kind fixed. A site is joined to its
-        neighbour and to the last earlier mention of the same thing, so the
-        number of links grows with the number of sites only.
+        neighbour, and all mentions of the same thing to one node that stands
+        for it, so the number of links grows with the number of sites only. A
+        known mention fixes that node too: no number of careless mentions
+        outvotes it. Messages are passed until they stop changing.
         """
         nodes = sorted([(span.start, span.end, span.kind) for span in known] + [(*site, None) for site in sites],
                        key=lambda node: node[:2])
-        own = np.zeros((len(nodes), _OTHER + 1))
-        links, potentials, last = [], [], {}
+        names = [_name_of(text[start:end]) for start, end, _ in nodes]
+        things = {name: len(nodes) + i for i, name in enumerate(name for name, n in Counter(names).items() if n > 1)}
+        own = np.zeros((len(nodes) + len(things), _OTHER + 1))
+        own[len(nodes):] = self.share
+        links, potentials, fixed = [], [], {}
         for i, (start, end, kind) in enumerate(nodes):
             own[i] = site_features(text, start, end) @ self.look if kind is None else np.where(
                 np.arange(_OTHER + 1) == kind, 0, -50)
             if i:
                 links.append((i - 1, i))
                 potentials.append(self.chain)
-            name = _name_of(text[start:end])
-            if name in last:
-                links.append((last[name], i))
+            if names[i] in things:
+                links.append((things[names[i]], i))
                 potentials.append(self.skip)
-            last[name] = i
+                if kind is not None:
+                    fixed.setdefault(things[names[i]], set()).add(kind)
+        for thing, kinds in fixed.items():
+            own[thing, [kind for kind in range(_OTHER + 1) if kind not in kinds]] = -1e6
         if links:
             ends, potential = np.array(links), np.array(potentials)
             source, target = np.concatenate([ends, ends[:, ::-1]]).T
             potential = np.concatenate([potential, potential.transpose(0, 2, 1)])
             back = np.roll(np.arange(len(source)), len(ends))
             messages = np.zeros((len(source), _OTHER + 1))
-            for _ in range(rounds):
+            step, least, waited, change = 1.0, np.inf, 0, np.inf
+            while change > _STILL:
                 total = own.copy()
                 np.add.at(total, target, messages)
                 sent = (total[source] - messages[back])[:, :, None] + potential
-                messages = np.logaddexp.reduce(sent, axis=1)
-                messages -= messages.max(1, keepdims=True)
+                new = np.logaddexp.reduce(sent, axis=1)
+                new -= new.max(1, keepdims=True)
+                change = step * np.abs(new - messages).max()
+                messages = messages + step * (new - messages)
+                # Messages that go round in circles take smaller and smaller steps, so they come to rest too.
+                waited = 0 if change < least else waited + 1
+                least = min(least, change)
+                if waited == 20:
+                    step, waited = step / 2, 0
             np.add.at(own, target, messages)
         chance = np.exp(own - own.max(1, keepdims=True))
         return (chance / chance.sum(1, keepdims=True))[[i for i, node in enumerate(nodes) if node[2] is None]]
@@ -190,7 +206,8 @@ def train_field(texts: list[str], steps: int = 300) -> SkipChainField:
         chance = np.exp(rows @ weights - (rows @ weights).max(1, keepdims=True))
         weights += rows.T @ (truth - chance / chance.sum(1, keepdims=True)) / len(rows) - 1e-3 * weights
     # Potentials say how much more often two kinds meet than their shares would make them.
-    return SkipChainField(weights, *(np.log(n * n.sum() / n.sum(1, keepdims=True) / n.sum(0)) for n in (chain, skip)))
+    return SkipChainField(weights, *(np.log(n * n.sum() / n.sum(1, keepdims=True) / n.sum(0)) for n in (chain, skip)),
+                          np.log(skip.sum(1) / skip.sum()))
 
 
 def fit_field(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS,
