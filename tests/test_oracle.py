@@ -5,8 +5,8 @@ import os
 import pytest
 
 from tests.helpers import assert_same_rows, duckdb_result
-from tillroll.operators import (affinity, baskets, cleaning, countries, customers, lines, products, quality, reports,
-                                retention, returns, rfm, trends)
+from tillroll.operators import (affinity, baskets, cleaning, countries, customers, lines, prices, products, quality, reports,
+                                retention, returns, rfm, trends, wordings)
 from tillroll.plans import analysis
 
 CASES = [
@@ -61,6 +61,9 @@ CASES = [
     ("cohort_retention", analysis.cohort_retention, retention.COHORT_RETENTION_SQL),
     ("net_product_revenue", analysis.net_product_revenue, returns.NET_PRODUCT_REVENUE_SQL),
     ("products_bought_together", analysis.products_bought_together, affinity.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("merge_product_wordings", analysis.merge_product_wordings, wordings.MERGE_PRODUCT_WORDINGS_SQL),
+    ("price_outliers", analysis.price_outliers, prices.PRICE_OUTLIERS_SQL),
+    ("price_elasticity", analysis.price_elasticity, prices.PRICE_ELASTICITY_SQL),
 ]
 
 

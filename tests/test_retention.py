@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tillroll.operators.retention import repeat_purchase_scores
@@ -19,6 +20,10 @@ def _ranking_quality(rows, column):
 
 def test_scores_rank_buyers_and_ignore_the_future(spark, data_dir):
     clean = read_clean_lines(spark, os.path.join(data_dir, "sf0.01")).cache()
+    # Jobs that count what they write leave an observation behind in the session.
+    counted = Observation("lines")
+    clean.observe(counted, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    assert counted.get["rows"] > 0
     rows = repeat_purchase_scores(clean).toPandas()
     assert rows["Score"].between(0, 1).all() and rows["CustomerID"].is_unique
     assert _ranking_quality(rows, "Score") >= _ranking_quality(rows, "Orders") - 0.05

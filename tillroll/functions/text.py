@@ -25,6 +25,9 @@ WHITESPACE_CHARS = (
 # puts a capital.
 _WORD_START_SPLIT = r"(?<=\P{L})(?=\p{L})"
 
+# Stands between a mark and the letter after it, so that initcap sees a new word. ASCII text can't hold it.
+_WORD_BREAK = "\ufdd0 "
+
 
 def strip_whitespace(col: Column) -> Column:
     """Remove white space (tabs and Unicode spaces included) at both ends."""
@@ -38,6 +41,13 @@ def title_case(col: Column) -> Column:
     hyphens, apostrophes and digits (``t-light`` -> ``T-Light``,
     ``3d`` -> ``3D``), as Python's ``str.title`` does.
     """
+    broken = F.regexp_replace(col, "[^A-Za-z ](?=[A-Za-z])", "$0" + _WORD_BREAK)
+    ascii_title = F.replace(F.initcap(broken), F.lit(_WORD_BREAK), F.lit(""))
+    # Beyond ASCII, initcap capitalises some letters, such as a leading sharp s, in another way.
+    return F.when(F.octet_length(col) == F.length(col), ascii_title).otherwise(_title_by_pieces(col))
+
+
+def _title_by_pieces(col: Column) -> Column:
     pieces = F.split(F.lower(col), _WORD_START_SPLIT)
 
     def capitalise(piece: Column) -> Column:

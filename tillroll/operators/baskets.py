@@ -21,20 +21,38 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import average_money, average_units, money, to_cents
 from tillroll.operators import sqltext as q
 from tillroll.operators.cleaning import with_clean_lines
+from tillroll.session import checkpoint_dir
 
 
-def invoice_country_baskets(df: DataFrame) -> DataFrame:
+def invoice_parts(df: DataFrame, *keys: str) -> DataFrame:
+    """Clean lines summed up per invoice, customer and ``keys``, stored once in the shared checkpoint folder.
+
+    For figures of different grain that a query draws from the same lines:
+    those are then cleaned once. ``TotalLineValue`` and ``Quantity`` keep their
+    names, so whatever sums lines or counts distinct values also takes parts.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.groupBy("InvoiceNo", "CustomerID", *keys).agg(
+        F.count(F.lit(1)).alias("Lines"),
+        F.sum("TotalLineValue").alias("TotalLineValue"),
+        F.sum("Quantity").alias("Quantity"),
+        F.min("InvoiceDate").alias("FirstPurchase"),
+        F.max("InvoiceDate").alias("LastPurchase"),
+    ).checkpoint(eager=True)
+
+
+def invoice_country_baskets(parts: DataFrame) -> DataFrame:
     """Per ``(InvoiceNo, Country)``: line count and the whole invoice's value across countries."""
-    parts = df.groupBy("InvoiceNo", "Country").agg(
-        F.count(F.lit(1)).alias("Lines"), F.sum("TotalLineValue").alias("PartValue")
+    parts = parts.groupBy("InvoiceNo", "Country").agg(
+        F.sum("Lines").alias("Lines"), F.sum("TotalLineValue").alias("PartValue")
     )
     # An invoice spans at most a few countries, so this window sees a handful
     # of pre-aggregated rows per invoice.
     return parts.withColumn("BasketValue", F.sum("PartValue").over(Window.partitionBy("InvoiceNo")))
 
 
-def _country_customers(df: DataFrame) -> DataFrame:
-    return df.groupBy("Country").agg(F.countDistinct("CustomerID").alias("UniqueCustomers"))
+def _country_customers(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("Country").agg(F.countDistinct("CustomerID").alias("UniqueCustomers"))
 
 
 def country_basket_value(df: DataFrame, above: float = 25, per_invoice: bool = False) -> DataFrame:
@@ -44,7 +62,8 @@ def country_basket_value(df: DataFrame, above: float = 25, per_invoice: bool = F
     lines weighs three times in its country's mean. With ``per_invoice=True``
     every invoice having a line in the country counts once.
     """
-    baskets = invoice_country_baskets(df)
+    parts = invoice_parts(df, "Country")
+    baskets = invoice_country_baskets(parts)
     if per_invoice:
         weighted = baskets.groupBy("Country").agg(
             F.sum("BasketValue").alias("ValueSum"), F.count(F.lit(1)).alias("Weight")
@@ -56,7 +75,7 @@ def country_basket_value(df: DataFrame, above: float = 25, per_invoice: bool = F
     averaged = weighted.select(
         "Country", average_money(F.col("ValueSum"), F.col("Weight")).alias("AvgBasketValue")
     )
-    customers = _country_customers(df)
+    customers = _country_customers(parts)
     return (
         averaged.join(customers, averaged["Country"].eqNullSafe(customers["Country"]))
         .select(averaged["Country"], "AvgBasketValue", "UniqueCustomers")

@@ -26,6 +26,8 @@ repeated millions of times moves only once per map task).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,16 +62,21 @@ def parse_decimal_number(col: Column) -> Column:
 def parse_invoice_timestamp(col: Column) -> Column:
     """``yyyy-MM-dd[( |T)HH:mm[:ss]]`` as ``timestamp_ntz``; null for other text or impossible dates."""
     text = col.cast("string")
-    day = F.regexp_extract(text, DATE_TIME_PATTERN, 1)
-    minutes = F.regexp_extract(text, DATE_TIME_PATTERN, 2)
-    seconds = F.regexp_extract(text, DATE_TIME_PATTERN, 3)
-    normalised = F.concat(
-        day,
-        F.lit(" "),
-        F.when(minutes == "", F.lit("00:00")).otherwise(minutes),
-        F.when(seconds == "", F.lit(":00")).otherwise(seconds),
-    )
-    return F.when(text.rlike(DATE_TIME_PATTERN), normalised.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(DATE_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+
+
+def parse_cells(raw: DataFrame) -> DataFrame:
+    """``raw`` with the numbers and the date read: ``_quantity``, ``_price`` and ``_time``, null when unreadable.
+
+    ``inline`` makes them columns of their own, which the rules and the clean
+    line share. Spark would copy a plain expression into every place that uses
+    it and read the same cell several times.
+    """
+    return raw.select("*", F.inline(F.array(F.struct(
+        parse_decimal_number(F.col("Quantity")).alias("_quantity"),
+        parse_decimal_number(F.col("UnitPrice")).alias("_price"),
+        parse_invoice_timestamp(F.col("InvoiceDate")).alias("_time"),
+    ))))
 
 
 def is_cancellation(invoice_no: Column, prefix: str = "C") -> Column:
@@ -83,24 +90,33 @@ def _is_positive(quantity: Column, price: Column) -> Column:
     return F.coalesce((quantity > 0) & (price > 0) & fits, F.lit(False))
 
 
+def failed_rules(prefix: str = "C") -> list[Column]:
+    """For each of :data:`REJECT_REASONS`, whether a row with parsed cells fails that rule; never null."""
+    return [
+        is_cancellation(F.col("InvoiceNo"), prefix),
+        F.col("CustomerID").isNull(),
+        ~_is_positive(F.col("_quantity"), F.col("_price")),
+        F.col("_time").isNull(),
+    ]
+
+
 def reject_reason(prefix: str = "C") -> Column:
-    """The first cleaning rule a raw row fails, or null when it passes all four."""
-    positive = _is_positive(parse_decimal_number(F.col("Quantity")), parse_decimal_number(F.col("UnitPrice")))
-    return (
-        F.when(is_cancellation(F.col("InvoiceNo"), prefix), F.lit("cancellation"))
-        .when(F.col("CustomerID").isNull(), F.lit("no_customer"))
-        .when(~positive, F.lit("not_positive"))
-        .when(parse_invoice_timestamp(F.col("InvoiceDate")).isNull(), F.lit("bad_date"))
-    )
+    """The first cleaning rule that a row with parsed cells fails, or null when it passes all four."""
+    return F.coalesce(*[F.when(failed, F.lit(r)) for failed, r in zip(failed_rules(prefix), REJECT_REASONS)])
+
+
+def passes_rules(prefix: str = "C") -> Column:
+    """True for a row with parsed cells that passes all four rules."""
+    return reduce(Column.__and__, [~failed for failed in failed_rules(prefix)])
 
 
 def is_return(prefix: str = "C") -> Column:
-    """True for a cancellation with a negative quantity that passes all other rules."""
+    """True for a cancellation with parsed cells and a negative quantity that passes all other rules."""
     return (
         is_cancellation(F.col("InvoiceNo"), prefix)
         & F.col("CustomerID").isNotNull()
-        & _is_positive(-parse_decimal_number(F.col("Quantity")), parse_decimal_number(F.col("UnitPrice")))
-        & parse_invoice_timestamp(F.col("InvoiceDate")).isNotNull()
+        & _is_positive(-F.col("_quantity"), F.col("_price"))
+        & F.col("_time").isNotNull()
     )
 
 
@@ -137,19 +153,15 @@ def add_calendar(df: DataFrame) -> DataFrame:
 
 def annotate_rejects(raw: DataFrame, prefix: str = "C") -> DataFrame:
     """Raw rows with a ``Reason`` column: the first failed rule, or null for rows that pass."""
-    return raw.withColumn("Reason", reject_reason(prefix))
+    return parse_cells(raw).select(*raw.columns, reject_reason(prefix).alias("Reason"))
 
 
-def normalize_business_columns(passed: DataFrame, id_width: int = 5) -> DataFrame:
-    """Type and normalise the eight business columns of rows that passed the four rules."""
-    typed = passed.withColumns(
-        {
-            "Quantity": parse_decimal_number(F.col("Quantity")).try_cast("int"),
-            "UnitPrice": parse_decimal_number(F.col("UnitPrice")),
-            "InvoiceDate": parse_invoice_timestamp(F.col("InvoiceDate")),
-        }
+def normalize_business_columns(parsed: DataFrame, id_width: int = 5) -> DataFrame:
+    """Type and normalise the eight business columns of rows with parsed cells."""
+    typed = parsed.withColumns(
+        {"Quantity": F.col("_quantity").try_cast("int"), "UnitPrice": F.col("_price"), "InvoiceDate": F.col("_time")}
     )
-    return typed.transform(normalize_text, id_width=id_width)
+    return typed.drop("_quantity", "_price", "_time").transform(normalize_text, id_width=id_width)
 
 
 def add_derived_columns(lines: DataFrame) -> DataFrame:
@@ -157,8 +169,9 @@ def add_derived_columns(lines: DataFrame) -> DataFrame:
     return lines.transform(add_line_value).transform(add_calendar)
 
 
-def normalize_lines(passed: DataFrame, id_width: int = 5) -> DataFrame:
-    """The 15 clean columns of rows that passed the four rules, copies included."""
+def normalize_lines(raw: DataFrame, prefix: str = "C", id_width: int = 5) -> DataFrame:
+    """The 15 clean columns of the raw rows that pass the four rules, copies included."""
+    passed = parse_cells(raw).filter(passes_rules(prefix))
     return normalize_business_columns(passed, id_width).transform(add_derived_columns).select(*CLEAN_COLUMNS)
 
 
@@ -167,12 +180,12 @@ def clean_transactions(raw: DataFrame, prefix: str = "C", id_width: int = 5) ->
 
     Copies are merged before anything is derived, so only eight columns are shuffled.
     """
-    return _merge_lines(raw.filter(reject_reason(prefix).isNull()), id_width)
+    return _merge_lines(parse_cells(raw).filter(passes_rules(prefix)), id_width)
 
 
 def clean_sales_and_returns(raw: DataFrame, prefix: str = "C", id_width: int = 5) -> DataFrame:
     """The clean lines together with returns, cleaned alike; returns have negative quantities and values."""
-    return _merge_lines(raw.filter(reject_reason(prefix).isNull() | is_return(prefix)), id_width)
+    return _merge_lines(parse_cells(raw).filter(passes_rules(prefix) | is_return(prefix)), id_width)
 
 
 def _merge_lines(passed: DataFrame, id_width: int) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import average_money, average_units, money
 from tillroll.operators import sqltext as q
+from tillroll.operators.baskets import invoice_parts
 from tillroll.operators.cleaning import with_clean_lines
 
 ORDERS = "orders"
@@ -96,13 +97,14 @@ def customer_basket_profile(df: DataFrame, n: int = 20) -> DataFrame:
     """Top ``n`` customer-country pairs by value, with the customer's average basket value and size.
 
     Totals are per customer and country; the basket averages span all of the
-    customer's countries. Only the ``n`` chosen customers' lines are grouped
+    customer's countries. Only the ``n`` chosen customers' invoices are grouped
     into baskets: the top list (at most ``n`` rows) is broadcast as a semi-join
     filter before the basket aggregation.
     """
-    top = _top_by_value(customer_country_totals(df), n)
+    parts = invoice_parts(df, "Country")
+    top = _top_by_value(customer_country_totals(parts), n)
     chosen = F.broadcast(top.select("CustomerID").distinct())
-    baskets = customer_basket_totals(df.join(chosen, "CustomerID", "left_semi"))
+    baskets = customer_basket_totals(parts.join(chosen, "CustomerID", "left_semi"))
     return (
         top.join(F.broadcast(baskets), "CustomerID", "left")
         .orderBy(F.col("Revenue").desc(), F.col("CustomerID").asc_nulls_first(), F.col("Country").asc_nulls_first())

@@ -13,6 +13,7 @@ from tillroll.functions.money import average_money, average_price, money
 from tillroll.operators import sqltext as q
 from tillroll.operators.cleaning import with_clean_lines
 from tillroll.operators.ranking import with_global_rank
+from tillroll.session import checkpoint_dir
 
 PRODUCT_KEYS = ["StockCode", "Description"]
 
@@ -154,8 +155,9 @@ def product_scorecard(df: DataFrame) -> DataFrame:
 
     ``RevenueRank`` is 1 plus the number of products with strictly higher
     revenue, computed with a range-partitioned rank rather than a window over
-    a single partition.
+    a single partition. The totals are stored once and ranked from there.
     """
+    checkpoint_dir(df.sparkSession)
     totals = _by_product(
         df,
         F.sum("Quantity").alias("Units"),
@@ -164,7 +166,7 @@ def product_scorecard(df: DataFrame) -> DataFrame:
         F.sum("TotalLineValue").alias("RevenueExact"),
         _price_sum(),
         F.count(F.lit(1)).alias("Lines"),
-    )
+    ).checkpoint(eager=True)
     ranked = with_global_rank(totals, "RevenueExact", "RevenueRank", descending=True)
     return ranked.select(
         *PRODUCT_KEYS,

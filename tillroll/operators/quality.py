@@ -6,21 +6,21 @@ aggregates per task merged in one final step, so they cost one scan each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.money import average_money, half_up_div, money
-from tillroll.functions.schema import CLEAN_COLUMNS
+from tillroll.functions.schema import BUSINESS_COLUMNS, CLEAN_COLUMNS
 from tillroll.operators import sqltext as q
 from tillroll.operators.cleaning import (
     PARSED_LINES_SQL,
     PASSED_LINES_SQL,
     REJECT_REASON_SQL,
     REJECT_REASONS,
-    annotate_rejects,
-    clean_transactions,
+    normalize_business_columns,
     normalize_lines,
+    parse_cells,
     reject_reason,
     with_clean_lines,
 )
@@ -105,15 +105,19 @@ def cleaning_funnel(raw: DataFrame, prefix: str = "C") -> DataFrame:
     Step 0 is the raw table, steps 1 to 4 the four rules, step 5 the merge of
     identical clean rows.
     """
-    reasons = annotate_rejects(raw, prefix)
-    tally = reasons.agg(
-        F.count(F.lit(1)).alias("raw"), *[F.count_if(F.col("Reason") == r).alias(r) for r in REJECT_REASONS]
-    )
-    clean_rows = clean_transactions(raw, prefix).agg(F.count(F.lit(1))).scalar()
-    passed = F.col("raw") - sum((F.col(r) for r in REJECT_REASONS), F.lit(0))
-    steps = [("raw", F.lit(0).cast("long"))] + [(r, F.col(r)) for r in REJECT_REASONS] + [
-        ("duplicate", passed - clean_rows)
-    ]
+    lines = normalize_business_columns(parse_cells(raw).withColumn("Reason", reject_reason(prefix)))
+    # One group per distinct clean line, and one for all rows that a rule rejects.
+    kept = [F.when(F.col("Reason").isNull(), F.col(c)).alias(c) for c in BUSINESS_COLUMNS]
+    groups = lines.select("Reason", *kept).groupBy("Reason", *BUSINESS_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+
+    def rows_of(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))
+
+    passed = F.col("Reason").isNull()
+    tally = groups.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("raw"), *[rows_of(F.col("Reason") == r).alias(r) for r in REJECT_REASONS],
+        (rows_of(passed) - F.count_if(passed)).alias("duplicate"))
+    steps = [("raw", F.lit(0).cast("long"))] + [(r, F.col(r)) for r in [*REJECT_REASONS, "duplicate"]]
     removed_so_far = F.lit(0).cast("long")
     structs = []
     for i, (rule, removed) in enumerate(steps):
@@ -158,7 +162,7 @@ FROM (SELECT *, {REJECT_REASON_SQL} AS Reason FROM parsed) WHERE Reason IS NOT N
 
 def line_values_before_merge(raw: DataFrame, prefix: str = "C") -> DataFrame:
     """Normalised lines that pass the four rules, repeated rows kept (no duplicate merge)."""
-    return normalize_lines(raw.filter(reject_reason(prefix).isNull()))
+    return normalize_lines(raw, prefix)
 
 
 def _quartile_positions(n, k: int):

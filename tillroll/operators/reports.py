@@ -1,7 +1,7 @@
 """Chart datasets: the rows behind the five standard charts.
 
 Each function returns the small, ordered dataset a chart draws; drawing is
-left to the caller. ``tillroll.plans.reports.build_report_datasets`` writes
+left to the caller. ``tillroll.plans.jobs.build_report_datasets`` writes
 all five in one run.
 """
 

@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,12 +85,12 @@ def repeat_purchase_scores(df: DataFrame, days: int = 30, as_of: dt.datetime | N
     if as_of is None:
         last = purchases.agg(F.max("InvoiceDate")).first()[0] or dt.datetime(1970, 1, 1)
         as_of = dt.datetime.combine(last.date(), dt.time()) + dt.timedelta(1 - days)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    learnt = assembler.transform(_behaviour(purchases, as_of - dt.timedelta(days), days)).withColumn(
-        "label", F.col("Bought").cast("double"))
+    learnt = _behaviour(purchases, as_of - dt.timedelta(days), days).withColumn("label", F.col("Bought").cast("double"))
     current = _behaviour(purchases, as_of, days)
-    if learnt.select("label").distinct().count() < 2:
-        return current.select("CustomerID", "Orders", "Bought", (F.col("Orders") / (F.col("Orders") + 1)).alias("Score"))
-    model = LogisticRegression(regParam=0.001).fit(learnt)
-    return model.transform(assembler.transform(current)).select(
-        "CustomerID", "Orders", "Bought", vector_to_array("probability")[1].alias("Score"))
+    score = F.col("Orders") / (F.col("Orders") + 1)
+    if learnt.select("label").distinct().count() == 2:
+        model = LogisticRegression(regParam=0.001).fit(
+            VectorAssembler(inputCols=FEATURES, outputCol="features").transform(learnt))
+        terms = [F.lit(float(weight)) * F.col(name) for name, weight in zip(FEATURES, model.coefficients)]
+        score = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return current.select("CustomerID", "Orders", "Bought", score.alias("Score"))

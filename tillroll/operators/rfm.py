@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import average_money, money, share_pct
+from tillroll.operators.baskets import invoice_parts
 from tillroll.operators.cleaning import with_clean_lines
 from tillroll.operators.ranking import discrete_percentiles
 from tillroll.session import checkpoint_dir
@@ -178,16 +179,17 @@ def rfm_segment_summary(df: DataFrame) -> DataFrame:
 
 def customer_profile(df: DataFrame) -> DataFrame:
     """One row per customer joining value, orders, tenure, basket and RFM measures."""
-    totals = df.groupBy("CustomerID").agg(
+    parts = invoice_parts(df, "Country")
+    totals = parts.groupBy("CustomerID").agg(
         F.countDistinct("Country").alias("Countries"),
         F.countDistinct("InvoiceNo").alias("Frequency"),
         F.sum("TotalLineValue").alias("MonetaryExact"),
         F.sum("Quantity").alias("Units"),
-        F.min("InvoiceDate").alias("FirstPurchase"),
-        F.max("InvoiceDate").alias("LastPurchase"),
+        F.min("FirstPurchase").alias("FirstPurchase"),
+        F.max("LastPurchase").alias("LastPurchase"),
     )
     baskets = (
-        df.groupBy("CustomerID", "InvoiceNo")
+        parts.groupBy("CustomerID", "InvoiceNo")
         .agg(F.sum("TotalLineValue").alias("BasketValue"))
         .groupBy("CustomerID")
         .agg(F.count(F.lit(1)).alias("Baskets"), F.sum("BasketValue").alias("BasketValueSum"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import iso_year, weekday_position
 from tillroll.functions.money import average_money, money
 from tillroll.operators import sqltext as q
+from tillroll.operators.baskets import invoice_parts
 from tillroll.operators.cleaning import with_clean_lines
 
 _WEEKDAY_ORDER_SQL = (
@@ -138,7 +139,8 @@ def monthly_kpis(df: DataFrame) -> DataFrame:
     A month's basket is an invoice's lines within that month (a null invoice
     number is one basket).
     """
-    invoices = df.groupBy("Year", "Month", "InvoiceNo").agg(
+    parts = invoice_parts(df, "Year", "Month")
+    invoices = parts.groupBy("Year", "Month", "InvoiceNo").agg(
         F.sum("TotalLineValue").alias("Value"), F.sum("Quantity").alias("Units")
     )
     months = invoices.groupBy("Year", "Month").agg(
@@ -147,7 +149,7 @@ def monthly_kpis(df: DataFrame) -> DataFrame:
         F.sum("Units").alias("Units"),
         F.count(F.lit(1)).alias("Baskets"),
     )
-    customers = df.groupBy("Year", "Month").agg(F.countDistinct("CustomerID").alias("Customers"))
+    customers = parts.groupBy("Year", "Month").agg(F.countDistinct("CustomerID").alias("Customers"))
     return (
         months.join(customers, ["Year", "Month"])
         .withColumn("Running", _running_total("Revenue"))

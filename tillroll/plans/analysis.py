@@ -14,8 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import (affinity, baskets, countries, customers, lines, products, quality, reports, retention,
-                                returns, rfm, trends)
+from tillroll.operators import (affinity, baskets, countries, customers, lines, prices, products, quality, reports,
+                                retention, returns, rfm, trends, wordings)
 from tillroll.operators.cleaning import clean_sales_and_returns
 from tillroll.operators.cleaning import rejected_lines as _rejected_lines
 from tillroll.plans.jobs import job_folder
@@ -316,6 +316,22 @@ def net_product_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return returns.net_product_revenue(clean_sales_and_returns(read_invoice_lines(spark, tables_dir)))
 
 
+def match_returns_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.match_returns_to_sales(clean_sales_and_returns(read_invoice_lines(spark, tables_dir)))
+
+
+def merge_product_wordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wordings.merge_product_wordings(read_clean_lines(spark, tables_dir))
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.price_outliers(read_clean_lines(spark, tables_dir))
+
+
+def price_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.price_elasticity(read_clean_lines(spark, tables_dir))
+
+
 def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product pairs found together in at least 1 % of all orders."""
     return affinity.products_bought_together(_clean(spark, tables_dir))

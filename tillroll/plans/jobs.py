@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.schema import BUSINESS_COLUMNS
-from tillroll.operators import baskets, countries, customers, lines, products, quality, reports, trends
+from tillroll.operators import baskets, countries, customers, lines, products, quality, reach, reports, trends
 from tillroll.operators.cleaning import (REJECT_REASONS, annotate_rejects, clean_transactions, normalize_lines,
-                                         reject_reason, rejected_lines)
+                                         rejected_lines)
 from tillroll.session import checkpoint_dir
 from tillroll.sources.csv_exports import parse_csv_exports, write_csv
 from tillroll.sources.files import read_fact_table, write_fact_table, write_table
-from tillroll.sources.jdbc import write_jdbc
+from tillroll.sources.jdbc import read_query, write_jdbc
 from tillroll.sources.tables import read_invoice_lines, read_table
 from tillroll.sources.workbooks import parse_workbook_files, unreadable_files, workbook_rows
 
@@ -161,10 +161,12 @@ def load_clean_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``InvoiceDate`` and distinct customers and stock codes beside it.
     """
     out = job_folder(spark, "load_clean_exports", tables_dir)
+    # Laying out the fact table reads its rows twice, the first time to find the borders of its files.
+    parsed = os.path.join(out, "records")
+    write_table(parse_csv_exports(read_table(spark, tables_dir, "csv_exports")), parsed)
     read = Observation("records")
-    records = parse_csv_exports(read_table(spark, tables_dir, "csv_exports"))
     fact_path = os.path.join(out, "fact")
-    write_fact_table(records, fact_path, written=read)
+    write_fact_table(spark.read.parquet(parsed), fact_path, written=read)
     stored = read_fact_table(spark, fact_path)
     figures = quality.verify_load(stored)
     check = figures.withColumn("RecordsRead", F.lit(read.get["rows"]).cast("long"))
@@ -175,6 +177,13 @@ def load_clean_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored
 
 
+def active_customers_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one summary of customers per day, and estimate from those the customers of every span of months."""
+    summaries = os.path.join(job_folder(spark, "active_customers", tables_dir), "daily")
+    write_table(reach.daily_customers(clean_transactions(read_invoice_lines(spark, tables_dir))), summaries)
+    return reach.customers_per_month_span(spark.read.parquet(summaries))
+
+
 def load_fact_table_jdbc(spark: SparkSession, tables_dir: str, url: str, table: str,
                          properties: dict | None = None) -> None:
     """Clean the folder's raw lines and write them to a database table, replaced, in batches of 5,000."""
@@ -313,7 +322,7 @@ def consolidate_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_invoice_lines(spark, tables_dir).unionByName(uploads)
     write_table(rejected_lines(raw), os.path.join(out, "rejected"))
     exports = parse_csv_exports(read_table(spark, tables_dir, "csv_exports"))
-    lines_of_all = normalize_lines(raw.filter(reject_reason().isNull())).unionByName(exports).dropDuplicates()
+    lines_of_all = normalize_lines(raw).unionByName(exports).dropDuplicates()
     written = Observation("consolidated")
     fact_path = os.path.join(out, "fact")
     write_fact_table(lines_of_all, fact_path, written=written)
@@ -353,7 +362,7 @@ def query_fact_table(spark: SparkSession, tables_dir: str, sql: str = BUYING_HOU
     fact_path = os.path.join(job_folder(spark, "query_fact_table", tables_dir), "fact")
     write_fact_table(clean_transactions(read_invoice_lines(spark, tables_dir)), fact_path)
     read_fact_table(spark, fact_path).createOrReplaceTempView("fact_lines")
-    return spark.sql(sql)
+    return read_query(spark, sql)
 
 
 def incremental_ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
