@@ -7,8 +7,10 @@ once, and its terms are joined back to wherever it was counted.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -24,56 +26,117 @@ SCALE = 1_000_000_000
 PSEUDO_COUNT = 5
 
 # Letters: all of ASCII's and everything beyond ASCII.
-TERM_PATTERN = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_CHUNKS_SCHEMA = "lang string, source string, doc long, chunk string, n long"
+_TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+_LOWER = bytes(byte + 32 if 65 <= byte <= 90 else byte for byte in range(256))
+# Stands for the documents of a widespread word.
+_MANY = -1
+_BUCKET_BYTES = 8 << 20
+_SLICE_CHARS = 5_000_000
+_BUCKETS_SCHEMA = "bucket long, counts binary"
 _PAIRS_SCHEMA = "lang string, source string, item string, value long"
-_MATRIX_CELLS = 4_000_000
+_MATRIX_CELLS = 20_000
 
 
-def count_chunks(docs: DataFrame) -> DataFrame:
-    """Every distinct chunk of every document once, with its occurrences ``n`` there; ``doc`` numbers the rows."""
+def add_up(counts: pd.DataFrame) -> pd.DataFrame:
+    """One row per word and document, or per word and source where the documents are forgotten."""
+    return counts.groupby(["word", "lang", "source", "doc"], observed=True, sort=False, as_index=False)["n"].sum()
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+
+def condense(counts: pd.DataFrame, min_documents: int) -> pd.DataFrame:
+    """Forget the documents of widespread words in ``counts`` (``word``, ``lang``, ``source``, ``doc``, ``n``; added up).
+
+    Once a word is known to be in ``min_documents`` documents of a language,
+    only its occurrences per source matter; ``doc`` is then ``_MANY``. So the
+    commonest word takes no more room than the number of sources, however many
+    texts hold it.
+    """
+    langs = counts["lang"].cat
+    held = counts["word"].cat.codes.to_numpy(np.int64) * len(langs.categories) + langs.codes.to_numpy()
+    documents = np.bincount(held, np.where(counts["doc"] == _MANY, min_documents, 1))
+    widespread = documents[held] >= min_documents
+    return pd.concat([counts[~widespread], add_up(counts[widespread].assign(doc=_MANY))], ignore_index=True)
+
+
+def _slices(texts: pd.Series) -> Iterator[slice]:
+    """Runs of texts with about ``_SLICE_CHARS`` characters; a longer text is one by itself."""
+    group = texts.str.len().cumsum().floordiv(_SLICE_CHARS).to_numpy()
+    begin = np.flatnonzero(np.diff(group, prepend=-1))
+    return map(slice, begin, [*begin[1:], len(texts)])
+
+
+def _deal(counts: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """One row per bucket of words, with its part of ``counts`` as an Arrow table."""
+    words = counts["word"].cat.remove_unused_categories()
+    bucket = np.array([crc32(word.encode()) % buckets for word in words.cat.categories], np.int64)[words.cat.codes]
+    order = np.argsort(bucket, kind="stable")
+    table = pa.Table.from_pandas(counts.iloc[order], preserve_index=False).replace_schema_metadata().combine_chunks()
+    numbers, begin = np.unique(bucket[order], return_index=True)
+    rows = []
+    for number, first, last in zip(numbers.tolist(), begin, [*begin[1:], len(order)]):
+        part, sink = table.slice(first, last - first), pa.BufferOutputStream()
+        # Written anew, the words are only those of this part.
+        part = part.set_column(0, "word", part["word"].cast(pa.string()).dictionary_encode())
+        with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as stream:
+            stream.write_table(part)
+        rows.append((number, sink.getvalue().to_pybytes()))
+    return pd.DataFrame(rows, columns=["bucket", "counts"])
+
+
+def _gather(parts: pd.Series) -> pd.DataFrame:
+    tables = [pa.ipc.open_stream(part).read_all() for part in parts]
+    return pa.concat_tables(tables).unify_dictionaries().combine_chunks().to_pandas()
+
+
+def count_terms(docs: DataFrame, min_documents: int) -> DataFrame:
+    """Occurrences ``n`` per ``lang``, ``source`` and ``term``, for terms in at least ``min_documents`` documents of a language.
+
+    Counts travel in buckets of words: first of chunks, each of which is then
+    taken apart once, then of terms, whose documents are told apart there.
+    """
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = total // _BUCKET_BYTES + 1
+
+    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in (whole.iloc[part] for whole in batches for part in _slices(whole["text"])):
             found, times, sizes = [], [], []
-            for text in batch["text"].to_pylist():
+            for text in batch["text"]:
                 # Only ASCII white space parts bytes; other blanks belong to terms.
                 own = Counter(text.encode().split())
                 found.extend(own)
                 times.extend(own.values())
                 sizes.append(len(own))
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            columns = [batch[name].take(owner) for name in ("lang", "source", "doc")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.binary()).cast(pa.string()), pa.array(times, pa.int64())],
-                                             ["lang", "source", "doc", "chunk", "n"])
-
-    return docs.withColumn("doc", F.monotonically_increasing_id()).mapInArrow(chunks, _CHUNKS_SCHEMA)
-
-
-def terms_of_chunks(chunks: DataFrame) -> DataFrame:
-    """The terms of each distinct chunk, and how many ``times`` it holds each."""
-    terms = F.regexp_extract_all(F.translate("chunk", _UPPER, _LOWER), F.lit(TERM_PATTERN), F.lit(0))
-    return chunks.select("chunk").distinct().select("chunk", F.explode(terms).alias("term")).groupBy("chunk", "term").agg(
-        F.count(F.lit(1)).alias("times"))
-
-
-def widespread_terms(chunks: DataFrame, found: DataFrame, min_documents: int) -> DataFrame:
-    """Terms (``lang``, ``term``) that at least ``min_documents`` documents of a language hold in any chunk.
-
-    The documents of a term are at least those of its commonest chunk, and at
-    most those of all its chunks together. Only where ``min_documents`` lies
-    between the two must the documents themselves be told apart.
-    """
-    bounds = stored(
-        found.groupBy("lang", "term", "chunk").agg(F.sum("docs").alias("docs")).groupBy("lang", "term").agg(
-            F.max("docs").alias("least"), F.sum("docs").alias("most")).filter(F.col("most") >= min_documents), "bounds")
-    certain = F.col("least") >= min_documents
-    unclear = found.join(bounds.filter(~certain), ["lang", "term"]).select("lang", "chunk", "term").distinct()
-    holders = chunks.join(unclear, ["lang", "chunk"]).select("lang", "term", "doc")
-    counted = holders.distinct().groupBy("lang", "term").agg(F.count(F.lit(1)).alias("docs"))
-    return bounds.filter(certain).select("lang", "term").union(
-        counted.filter(F.col("docs") >= min_documents).select("lang", "term"))
+            if found:
+                codes, words = pd.factorize(np.array(found, object))
+                names = [word.decode() for word in words]
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                counts = pd.DataFrame({"word": pd.Categorical.from_codes(codes, names), "n": times})
+                for name in ("lang", "source"):
+                    counts[name] = batch[name].astype("category").take(owner).array
+                counts["doc"] = batch["doc"].to_numpy()[owner]
+                yield _deal(condense(counts, min_documents), buckets)
+
+    def terms(rows: pd.DataFrame) -> pd.DataFrame:
+        counts = _gather(rows["counts"])
+        held = [_TERM.findall(chunk.encode().translate(_LOWER).decode()) for chunk in counts["word"].cat.categories]
+        sizes = np.array([len(own) for own in held])
+        codes, names = pd.factorize(np.array([term for own in held for term in own] or [""], object))
+        # Every count is repeated for each term of its chunk.
+        chunk = counts["word"].cat.codes.to_numpy()
+        again = sizes[chunk]
+        place = np.arange(again.sum()) - np.repeat(np.cumsum(again) - again, again)
+        number = np.repeat((np.cumsum(sizes) - sizes)[chunk], again) + place
+        counts = counts.iloc[np.repeat(np.arange(len(counts)), again)]
+        counts = add_up(counts.assign(word=pd.Categorical.from_codes(codes[number], names)))
+        return _deal(condense(counts, min_documents), buckets)
+
+    def totals(rows: pd.DataFrame) -> pd.DataFrame:
+        counts = condense(add_up(_gather(rows["counts"])), min_documents)
+        return counts[counts["doc"] == _MANY].rename(columns={"word": "term"})[["lang", "source", "term", "n"]].astype(
+            {"lang": object, "source": object, "term": object})
+
+    by_chunk = docs.withColumn("doc", F.monotonically_increasing_id()).mapInPandas(chunks, _BUCKETS_SCHEMA)
+    by_term = by_chunk.groupBy("bucket").applyInPandas(terms, _BUCKETS_SCHEMA)
+    return by_term.groupBy("bucket").applyInPandas(totals, "lang string, source string, term string, n long")
 
 
 def _share(occurrences: Column, total: Column, terms: Column) -> Column:
@@ -109,13 +172,7 @@ def compare_sources(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_ter
     no documents give no rows.
     """
     docs = docs.select(*[whole_text(name).alias(name) for name in ("lang", "source", "text")])
-    chunks = stored(count_chunks(docs), "chunks")
-    by_chunk = stored(chunks.groupBy("lang", "source", "chunk").agg(
-        F.count(F.lit(1)).alias("docs"), F.sum("n").alias("n")), "chunks-by-source")
-    found = stored(by_chunk.join(terms_of_chunks(by_chunk), "chunk"), "found")
-    kept = widespread_terms(chunks, found, min_documents)
-    used = stored(found.join(kept, ["lang", "term"]).groupBy("lang", "source", "term").agg(
-        F.sum(F.col("n") * F.col("times")).alias("n")), "terms")
+    used = stored(count_terms(docs, min_documents), "terms")
     overall = used.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
     languages = overall.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"), F.count(F.lit(1)).alias("terms"))
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
@@ -127,8 +184,11 @@ def compare_sources(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_ter
         "lang", "source", "term", _share(F.col("n"), F.col("total"), F.col("terms")).cast("long").alias("p"),
         _share(F.col("lang_n"), F.col("lang_total"), F.col("terms")).cast("long").alias("q")), "shares")
 
-    cells = groups.groupBy("lang").agg((F.max("terms") * F.count(F.lit(1))).alias("cells")).agg(F.max("cells")).first()[0]
-    buckets = (cells or 0) // _MATRIX_CELLS + 1
+    # A bucket's matrix of sources and terms is a good deal larger than its matrix of distances.
+    sources = F.count(F.lit(1))
+    least_cells = F.greatest(F.lit(_MATRIX_CELLS), 16 * sources * sources)
+    needed = groups.groupBy("lang").agg(F.call_function("div", F.max("terms") * sources, least_cells).alias("buckets"))
+    buckets = (needed.agg(F.max("buckets")).first()[0] or 0) + 1
     by_term = shares.withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)))
     everywhere = groups.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<long>")))
     distances = by_term.groupBy("lang", "bucket").cogroup(everywhere.groupBy("lang", "bucket")).applyInPandas(
