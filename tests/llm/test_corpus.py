@@ -189,7 +189,27 @@ def test_network_gradient_and_scores(docs, empty):
         net.weights[name][at] += 1e-3
     scores = toxicity.score_toxicity(docs, net).toPandas()["score"]
     assert len(scores) == len(TEXTS) + 1 and scores.between(0, 1).all()
-    assert toxicity.drop_toxic(docs, None).count() == len(TEXTS) + 1 and toxicity.drop_toxic(empty, net).count() == 0
+    assert toxicity.drop_toxic(empty, net).count() == toxicity.drop_toxic(empty, None).count() == 0
+    with pytest.raises(ValueError):
+        toxicity.drop_toxic(docs, None)
+
+
+def test_insults_count_wherever_they_stand_in_a_word():
+    # Made-up texts; those without blanks stand for scripts that have none.
+    rng = np.random.default_rng(1)
+    plain = ["".join(rng.choice(list("aeioulmnrst"), 5)) for _ in range(60)]
+    texts = [" ".join(rng.choice(plain, 30)) for _ in range(400)]
+    toxic = np.arange(400) % 2
+    insert = ["".join(rng.permutation([*rng.choice(plain, 2), "idiot" if bad else rng.choice(plain)])) for bad in toxic]
+    texts = [f"{text[:50]} {word} {text[50:]}" for text, word in zip(texts, insert)]
+    texts = [text.replace(" ", "") if i % 4 > 1 else text for i, text in enumerate(texts)]
+    net = toxicity.train_network(texts, toxic)
+    run = "".join(rng.choice(plain, 30)).replace(" ", "")
+    scores = net.score(["thisisalongstartnice", "thisisalongstartidiot", run, run[:70] + "idiot" + run[70:]])
+    assert (scores >= toxicity.THRESHOLD).tolist() == [False, True, False, True]
+    assert toxicity.split_words("ab " + "x" * 17) == ["ab", "x" * 16, "x" * 9]
+    few = toxicity.train_network(["a b c", "you idiot", "d e f", "g h i"], np.array([0, 1, 0, 0]), rounds=(5,))
+    assert np.isfinite(few.score(["", "x"])).all()
 
 
 def test_classifiers_on_held_out_labels(spark, data_dir):
@@ -254,6 +274,17 @@ def test_one_full_number_is_found_in_all_its_careless_mentions():
     assert found == ["+1 (017) 555-7713"] + ["017 555 7713"] * 60
 
 
+def test_ordinary_numbers_stay(spark, data_dir):
+    # Made-up numbers; the field has learnt from a whole corpus.
+    field = pii.fit_field(spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")))
+    full = "call +1 (017) 555-7713"
+    for text in ("123 456 7890", "not 123 456 7890 " * 12, full + ", not 123 456 7890" * 12, "10.0.0.1" + " 123 456 7890" * 30):
+        known, spans = pii.find_spans(text, field)
+        assert spans == known, text
+    spans = pii.find_spans(full + " or 017 555 7713, not 123 456 7890" * 12, field)[1]
+    assert len(spans) == 13 and {span.kind for span in spans} == {pii.KINDS.index("phone")}
+
+
 def test_preference_pairs_share_their_prompt(spark):
     # Made-up turns.
     shared = [(0, "user", "Hi"), (1, "assistant", "Hello"), (2, "user", None)]

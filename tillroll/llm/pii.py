@@ -134,7 +134,8 @@ class SkipChainField:
         nodes = sorted([(span.start, span.end, span.kind) for span in known] + [(*site, None) for site in sites],
                        key=lambda node: node[:2])
         names = [_name_of(text[start:end]) for start, end, _ in nodes]
-        things = {name: len(nodes) + i for i, name in enumerate(name for name, n in Counter(names).items() if n > 1)}
+        mentions = {name: n for name, n in Counter(names).items() if n > 1}
+        things = {name: len(nodes) + i for i, name in enumerate(mentions)}
         own = np.zeros((len(nodes) + len(things), _OTHER + 1))
         own[len(nodes):] = self.share
         links, potentials, fixed = [], [], {}
@@ -156,12 +157,14 @@ class SkipChainField:
             source, target = np.concatenate([ends, ends[:, ::-1]]).T
             potential = np.concatenate([potential, potential.transpose(0, 2, 1)])
             back = np.roll(np.arange(len(source)), len(ends))
+            # A thing hears the mean of its mentions: writing a number often makes it no more personal.
+            heard = np.concatenate([np.ones(len(nodes)), 1 / np.array([1, *mentions.values()])[1:]])[target][:, None]
             messages = np.zeros((len(source), _OTHER + 1))
             step, least, waited, change = 1.0, np.inf, 0, np.inf
             while change > _STILL:
                 total = own.copy()
-                np.add.at(total, target, messages)
-                sent = (total[source] - messages[back])[:, :, None] + potential
+                np.add.at(total, target, messages * heard)
+                sent = (total[source] - (messages * heard)[back])[:, :, None] + potential
                 new = np.logaddexp.reduce(sent, axis=1)
                 new -= new.max(1, keepdims=True)
                 change = step * np.abs(new - messages).max()
@@ -181,10 +184,13 @@ def train_field(texts: list[str], steps: int = 300) -> SkipChainField:
 
     A site that matches no pattern counts as none of the kinds, unless it names
     something that a pattern found elsewhere in the text: what such sites are is
-    for the field to say, so nothing is learnt from them.
+    for the field to say, so nothing is learnt from them. Numbers without the
+    mark of their kind, a plus or dots, serve as examples of none: any number
+    may look like that. Mentions of one thing are taken to be of one kind far
+    more often than looks can be sure of anything.
     """
     looks, kinds = [np.zeros(15)], [_OTHER]
-    chain, skip = np.ones((_OTHER + 1, _OTHER + 1)), np.ones((_OTHER + 1, _OTHER + 1)) + 200 * np.eye(_OTHER + 1)
+    chain, skip = np.ones((_OTHER + 1, _OTHER + 1)), np.ones((_OTHER + 1, _OTHER + 1)) + 1e6 * np.eye(_OTHER + 1)
     for text in texts:
         known = pattern_spans(text)
         named = {_name_of(text[span.start:span.end]) for span in known}
@@ -192,6 +198,9 @@ def train_field(texts: list[str], steps: int = 300) -> SkipChainField:
                                   if _name_of(text[start:end]) not in named)])
         looks += [site_features(text, node.start, node.end) for node in nodes]
         kinds += [node.kind for node in nodes]
+        bare = [text[span.start:span.end].replace("+", "").replace(".", " ") for span in known if KINDS[span.kind] in ("ip", "phone")]
+        looks += [site_features(site, 0, len(site)) for site in bare]
+        kinds += [_OTHER] * len(bare)
         for before, after in zip(nodes, nodes[1:]):
             chain[before.kind, after.kind] += 1
         last = {}
@@ -222,8 +231,7 @@ def find_spans(text: str, field: SkipChainField, min_certainty: float = MIN_CERT
     """Pattern spans of a whole text, and all spans: these and the open sites that are almost surely personal."""
     known = pattern_spans(text)
     sites = open_sites(text, known)
-    # Without a certain mention there is nothing to be consistent with.
-    if not sites or not known:
+    if not sites:
         return known, known
     chances = field.label(text, known, sites)
     added = [Span(start, int(chance[:_OTHER].argmax()), end) for (start, end), chance in zip(sites, chances)

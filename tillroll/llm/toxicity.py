@@ -33,9 +33,11 @@ _WIDTH = 8
 _VOCABULARY = 4000
 _TRIGRAMS = 2048
 _LETTERS = 16
+_STEP_LETTERS = 8
 _BLOCK_WINDOWS = 4096
 _BLOCK_CHARS = 2_000_000
 _WORDS = re.compile(r"[^\W\d_]+")
+_LONG_WORD = re.compile(r"[^\W\d_]{%d}" % (_LETTERS + 1))
 _SCORES_SCHEMA = "doc_id long, score double, predicted int"
 
 
@@ -48,12 +50,30 @@ def _windows(n_words: int) -> np.ndarray:
     return np.arange(0, max(n_words - WINDOW_WORDS + STRIDE_WORDS, 1), STRIDE_WORDS)
 
 
-def trigrams(words: np.ndarray) -> np.ndarray:
-    """Trigram numbers of each word's first letters (with marks for its ends), -1 where it has no more."""
-    letters = np.array([f"<{word}>".encode()[:_LETTERS] for word in words], f"S{_LETTERS}")
-    codes = letters.view(np.uint8).reshape(-1, _LETTERS).astype(np.int64)
-    numbers = (codes[:, :-2] * 7919 + codes[:, 1:-1] * 104_729 + codes[:, 2:] * 1_299_709) % _TRIGRAMS
-    return np.where(codes[:, 2:] > 0, numbers, -1)
+def split_words(text: str) -> list[str]:
+    """The words of a whole text in lower case.
+
+    Longer runs of letters, such as clauses in scripts without blanks, come as
+    overlapping parts, so that a short word inside one is not drowned by the rest.
+    """
+    text = text.lower()
+    words = _WORDS.findall(text)
+    if _LONG_WORD.search(text):
+        words = [word[at:at + _LETTERS] for word in words
+                 for at in range(0, max(len(word) - _LETTERS + _STEP_LETTERS, 1), _STEP_LETTERS)]
+    return words
+
+
+def trigrams(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of all trigrams of all words, one word after the other (with marks for its ends), and how many each has."""
+    marked = [f"<{word or ' '}>".encode() for word in words]
+    sizes = np.array(list(map(len, marked)))
+    codes = np.frombuffer(b"".join(marked), np.uint8).astype(np.int64)
+    numbers = (codes[:-2] * 7919 + codes[1:-1] * 104_729 + codes[2:] * 1_299_709) % _TRIGRAMS
+    # The last two places before a word's end begin no trigram of its own.
+    inside = np.ones(len(codes), bool)
+    inside[np.cumsum(sizes) - 1] = inside[np.cumsum(sizes) - 2] = False
+    return numbers[inside[:-2]], sizes - 2
 
 
 class ToxicityNet:
@@ -74,13 +94,12 @@ class ToxicityNet:
         }
         self.calibration = np.array([1.0, 0.0])
 
-    def _inputs(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _inputs(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
         """Vectors of distinct words, with the numbers that they were looked up by."""
         numbers = np.array([self.number_of.get(word, 0) for word in words], np.int64)
-        grams = trigrams(words)
-        present = grams >= 0
-        mean = (self.weights["trigram"][grams] * present[:, :, None]).sum(1) / present.sum(1, keepdims=True)
-        return np.concatenate([self.weights["word"][numbers], mean], 1), numbers, grams
+        grams, sizes = trigrams(words)
+        mean = np.add.reduceat(self.weights["trigram"][grams], np.cumsum(sizes) - sizes) / sizes[:, None]
+        return np.concatenate([self.weights["word"][numbers], mean.astype(self.weights["word"].dtype)], 1), numbers, (grams, sizes)
 
     def _read(self, gates: np.ndarray, words: np.ndarray, side: int, trace: list | None = None) -> np.ndarray:
         """States (word, window, unit) of one side's unit; ``gates`` holds what each distinct word adds to its gates."""
@@ -112,7 +131,7 @@ class ToxicityNet:
     def slopes(self, words: np.ndarray, windows: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean log loss over ``windows`` of ``words``, by back-propagation through time."""
         w, traces = self.weights, ([], [])
-        vectors, numbers, grams = self._inputs(words)
+        vectors, numbers, (grams, sizes) = self._inputs(words)
         logit, sides, weight, pooled = self._forward(vectors, windows, traces)
         slope = {name: np.zeros_like(value) for name, value in w.items()}
         error = ((_sigmoid(logit) - labels) / len(labels)).astype(vectors.dtype)
@@ -143,14 +162,12 @@ class ToxicityNet:
             slope["input"][side], slope["bias"][side] = vectors.T @ to_gates, to_gates.sum(1, keepdims=True)
             to_vectors += (to_gates @ w["input"][side].transpose(0, 2, 1)).sum(0)
         np.add.at(slope["word"], numbers, to_vectors[:, :_WIDTH])
-        known = grams >= 0
-        share = np.repeat(to_vectors[:, None, _WIDTH:] / known.sum(1)[:, None, None], grams.shape[1], 1)
-        np.add.at(slope["trigram"], grams[known], share[known])
+        np.add.at(slope["trigram"], grams, np.repeat(to_vectors[:, _WIDTH:] / sizes[:, None], sizes, 0))
         return slope
 
     def worst_windows(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each whole text, the logit of its most toxic window and that window's first word."""
-        words = [_WORDS.findall(text.lower()) for text in texts]
+        words = [split_words(text) for text in texts]
         codes, distinct = pd.factorize(np.array([word for own in words for word in own] or [""], object))
         vectors = self._inputs(distinct)[0]
         codes = np.concatenate([codes, np.full(WINDOW_WORDS, -1)])
@@ -186,11 +203,12 @@ def train_network(texts: list[str], toxic: np.ndarray, rounds: tuple[int, ...] =
 
     The marks say nothing about where in a text the toxic words are. The first
     round takes every window of a toxic text for toxic; later rounds take only
-    the one that the network then finds worst. A quarter of the texts only
-    calibrates the scores.
+    the one that the network then finds worst. A quarter of the texts of either
+    kind only calibrates the scores; with fewer than four of a kind all do.
     """
-    held = np.arange(len(texts)) % 4 == 3
-    words = [_WORDS.findall(text.lower()) for text in texts]
+    place = np.where(toxic == 1, np.cumsum(toxic == 1), np.cumsum(toxic == 0))
+    held = place % 4 == 0
+    words = [split_words(text) for text in texts]
     spread = Counter(word for own in words for word in set(own))
     net = ToxicityNet([word for word, n in spread.most_common(_VOCABULARY) if n > 2])
     rng, moments = np.random.default_rng(11), {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in net.weights.items()}
@@ -215,6 +233,8 @@ def train_network(texts: list[str], toxic: np.ndarray, rounds: tuple[int, ...] =
                 mean += 0.1 * (slope[name] - mean)
                 square += 0.001 * (slope[name] ** 2 - square)
                 value -= rate * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
+    if len(set(toxic[held])) < 2:
+        held[:] = True
     logits = net.worst_windows([texts[i] for i in np.flatnonzero(held)])[0].astype(float)
     net.calibration = fit_logistic(np.stack([logits, np.ones(len(logits))], 1), toxic[held], ridge=0.01)
     return net
@@ -224,13 +244,13 @@ def fit_toxicity(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS,
                  max_chars: int = TRAINING_CHARS) -> ToxicityNet | None:
     """Train on at most ``max_documents`` rows with ``text`` and ``toxic``, chosen by a hash of ``doc_id``.
 
-    Longer texts than ``max_chars`` are not learnt from. None if there are too
-    few rows of either kind.
+    Longer texts than ``max_chars`` are not learnt from. None if either kind is
+    missing.
     """
     usable = labelled.filter(F.col("toxic").isNotNull() & (F.length("text") <= max_chars))
     rows = training_sample(usable, max_documents).select("text", "toxic").collect()
     toxic = np.array([row["toxic"] for row in rows], int)
-    if min((toxic == 0).sum(), (toxic == 1).sum()) < 8:
+    if len(set(toxic)) < 2:
         return None
     return train_network([row["text"] for row in rows], toxic)
 
@@ -251,7 +271,12 @@ def score_toxicity(docs: DataFrame, net: ToxicityNet | None, threshold: float =
 
 
 def drop_toxic(docs: DataFrame, net: ToxicityNet | None, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without the rows whose whole text scores ``threshold`` or more, all columns as they were."""
+    """``docs`` without the rows whose whole text scores ``threshold`` or more, all columns as they were.
+
+    Raises if there is no network, unless there are no documents either.
+    """
+    if net is None and not docs.isEmpty():
+        raise ValueError("No toxic or no other documents are labelled, so nothing can be told apart.")
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
