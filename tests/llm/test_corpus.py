@@ -129,9 +129,9 @@ def test_fingerprint_is_the_majority_of_shingle_hashes():
     assert simhash.fingerprint(text) == expected and simhash.fingerprint(" \n") == 0
 
 
-def test_repeated_passages_against_brute_force(docs, empty):
+def _without_repeats(texts):
     seen, expected = set(), {}
-    for doc_id, text in enumerate(TEXTS):
+    for doc_id, text in enumerate(texts):
         data = (text or "").encode()
         removed = np.zeros(len(data), bool)
         for start in range(len(data) - 99):
@@ -140,11 +140,39 @@ def test_repeated_passages_against_brute_force(docs, empty):
             seen.add(data[start:start + 100])
         left = np.frombuffer(data, np.uint8)[~removed].tobytes()
         expected[doc_id] = (len(data), int(removed.sum()), hashlib.sha256(left).hexdigest())
+    return expected
+
+
+def test_repeated_passages_against_brute_force(spark, docs, empty):
+    expected = _without_repeats(TEXTS)
     for row in suffix_dedup.find_repeats(located(docs)).collect():
         assert (row.n_bytes, row.n_removed, row.kept_sha256) == expected[row.doc_id]
+    rng = np.random.default_rng(9)
+    passage = "".join(rng.choice(list("abc d"), 300))
+    texts = ["".join(rng.choice(list("ab "), 150)) + passage[i % 7:] * (1 + (i % 11 == 0)) + "".join(rng.choice(list("ab "), 150))
+             for i in range(120)] + ["ab" * 300, "x" * 20_000, "x" * 600_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    for hot_fragments in (0, 5, 10_000):
+        found = suffix_dedup.find_repeats(located(rows), hot_fragments=hot_fragments).collect()
+        assert {row.doc_id: (row.n_bytes, row.n_removed, row.kept_sha256) for row in found} == _without_repeats(texts)
     assert suffix_dedup.find_repeats(located(empty)).count() == 0
 
 
+def test_ends_of_a_common_passage_spread_over_many_groups():
+    rng = np.random.default_rng(3)
+    letters = np.frombuffer(b"abcd", np.uint8)
+    passage, largest = rng.choice(letters, 400).tobytes(), {}
+    for hot in (False, True):
+        groups = {}
+        for _ in range(1000):
+            text = rng.choice(letters, 200).tobytes() + passage + rng.choice(letters, 200).tobytes()
+            for value, start, size, _ in suffix_dedup.pieces_of(text, 100, lambda hashes: hashes >= 0, lambda *_: hot):
+                groups.setdefault(value, set()).add(text[start:start + size + 99])
+        largest[hot] = max(map(len, groups.values()))
+    # What is left differs in the few letters that a piece has beside its core.
+    assert largest[False] > 900 and largest[True] <= 4 ** 3
+
+
 def test_quality_rules_count_and_judge(docs, empty):
     field = quality_rules.train_line_field(empty.withColumn("quality", F.lit(1)))
     rows = {row.doc_id: row for row in quality_rules.judge_texts(docs, field).collect()}

@@ -35,6 +35,7 @@ _PIECES = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 # Above every rank.
 _NEVER = 1 << 40
+_DECODED_IDS = 8192
 _ENCODED_SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -265,8 +266,10 @@ def encode_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                ids = bpe.encode(text)
-                rows.append((len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest()))
+                ids, decoded = bpe.encode(text), hashlib.sha256()
+                for piece in bpe.decode_stream(ids[at:at + _DECODED_IDS] for at in range(0, len(ids), _DECODED_IDS)):
+                    decoded.update(piece.encode())
+                rows.append((len(ids), hashlib.sha256(ids).hexdigest(), decoded.hexdigest()))
             counts = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
             yield pd.concat([batch[["doc_id"]].reset_index(drop=True), counts], axis=1)
 

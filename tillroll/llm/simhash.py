@@ -4,8 +4,8 @@ Two 64-bit fingerprints that differ in at most four bits differ in at most four
 of their eight bytes, so they share at least four bytes at the same positions.
 The inverted index lists fingerprints under every choice of four positions and
 the bytes found there; a single byte would put 1/256 of the whole corpus into
-one list. Pairs that meet are held to the guaranteed number of shared bytes and
-then to the exact number of differing bits.
+one list. So every pair that meets shares enough bytes, and only its differing
+bits are left to count.
 """
 
 from __future__ import annotations
@@ -91,9 +91,7 @@ def spanning_links(values: np.ndarray, max_bits: int) -> tuple[list[np.ndarray],
         while reached and len(left):
             for head in reached.pop():
                 differing = left ^ head
-                matches = np.count_nonzero(differing.view(np.uint8).reshape(-1, _BYTES) == 0, axis=1)
-                close = matches >= _BYTES - max_bits
-                close[close] = np.bitwise_count(differing[close].view(np.uint64)) <= max_bits
+                close = np.bitwise_count(differing.view(np.uint64)) <= max_bits
                 if close.any():
                     reached.append(left[close])
                     heads.append(np.full(len(reached[-1]), head))
