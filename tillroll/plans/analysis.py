@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import (affinity, baskets, countries, customers, lines, prices, products, quality, reports,
+from tillroll.operators import (affinity, baskets, countries, customers, forecast, lines, prices, products, quality, reports,
                                 retention, returns, rfm, trends, wordings)
 from tillroll.operators.cleaning import clean_sales_and_returns
 from tillroll.operators.cleaning import rejected_lines as _rejected_lines
@@ -316,6 +316,10 @@ def net_product_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return returns.net_product_revenue(clean_sales_and_returns(read_invoice_lines(spark, tables_dir)))
 
 
+def customer_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.customer_value_forecast(read_clean_lines(spark, tables_dir))
+
+
 def match_returns_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return returns.match_returns_to_sales(clean_sales_and_returns(read_invoice_lines(spark, tables_dir)))
 
