@@ -3,7 +3,7 @@
 The lines of a document are a sequence: boilerplate comes in blocks, so a
 line's label depends on its own look and on its neighbours' labels. A
 linear-chain conditional random field holds both, Viterbi decoding finds the
-most likely labelling, and the share of words in content lines decides whether
+most likely labelling, and the share of characters in content lines decides whether
 a document stays.
 """
 
