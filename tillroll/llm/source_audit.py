@@ -30,8 +30,8 @@ _TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 _LOWER = bytes(byte + 32 if 65 <= byte <= 90 else byte for byte in range(256))
 # Stands for the documents of a widespread word.
 _MANY = -1
-_BUCKET_BYTES = 8 << 20
-_SLICE_CHARS = 5_000_000
+_BUCKET_BYTES = 6 << 20
+_SLICE_CHARS = 3_000_000
 _BUCKETS_SCHEMA = "bucket long, counts binary"
 _PAIRS_SCHEMA = "lang string, source string, item string, value long"
 _MATRIX_CELLS = 20_000
