@@ -14,8 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import (affinity, baskets, countries, customers, forecast, lines, prices, products, quality, reports,
-                                retention, returns, rfm, trends, wordings)
+from tillroll.operators import (affinity, baskets, countries, customers, demand, forecast, lines, prices, products, quality,
+                                recommendations, reports, retention, returns, rfm, sequences, trends, wordings)
 from tillroll.operators.cleaning import clean_sales_and_returns
 from tillroll.operators.cleaning import rejected_lines as _rejected_lines
 from tillroll.plans.jobs import job_folder
@@ -339,3 +339,18 @@ def price_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product pairs found together in at least 1 % of all orders."""
     return affinity.products_bought_together(_clean(spark, tables_dir))
+
+
+def purchase_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that at least 15 % of all customers bought one after another on different days."""
+    return sequences.purchase_sequences(_clean(spark, tables_dir))
+
+
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each customer that they had not bought 90 days before the end of the data."""
+    return recommendations.recommend_products(_clean(spark, tables_dir))
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of each product sold in the last four weeks of the data, and how many were expected."""
+    return demand.product_demand_forecast(_clean(spark, tables_dir))
