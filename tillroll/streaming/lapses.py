@@ -25,7 +25,7 @@ def daily_spending(lines: DataFrame) -> DataFrame:
     return lines.groupBy("CustomerID", F.to_date("InvoiceDate").alias("Day")).agg(F.sum("TotalLineValue").alias("Revenue"))
 
 
-def run_lapse_stream(spark: SparkSession, feed_dir: str, out_dir: str, max_files_per_trigger: int = 1,
+def run_lapse_stream(spark: SparkSession, feed_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
                      until_caught_up: bool = True):
     """Keep daily spending and the feed's progress; both resume from their checkpoints after a stop."""
     arrivals = run_batches(raw_line_stream(spark, feed_dir, max_files_per_trigger),
