@@ -1,5 +1,6 @@
 """Column helpers against plain Python and NumPy."""
 
+import time
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import half_up_div, round_half_even_cents
-from tillroll.functions.text import strip_whitespace, title_case, zero_pad
+from tillroll.functions.text import _title_by_pieces, strip_whitespace, title_case, zero_pad
 
 TEXT = st.text(alphabet=list("abcXYZ éÉïÜß-'3 9\t.,/"), max_size=20)
 
@@ -35,6 +36,20 @@ def test_title_case_examples(spark):
     assert [r[0] for r in df.select(title_case(F.col("s"))).collect()] == ["T-Light Holder", "Poppy'S Mug", "50Cm", None]
 
 
+def test_ascii_titles_take_less_time_than_others(spark):
+    lines = spark.range(0, 400_000, 1, 4).select(F.concat(F.lit("SET OF 6 RED T-LIGHT HOLDERS, POPPY'S "), F.col("id")).alias("s"))
+
+    def seconds(title):
+        runs = []
+        for _ in range(3):
+            start = time.perf_counter()
+            lines.select(title(F.col("s"))).write.format("noop").mode("overwrite").save()
+            runs.append(time.perf_counter() - start)
+        return min(runs)
+
+    assert seconds(title_case) < 0.7 * seconds(_title_by_pieces)
+
+
 def test_zero_pad_keeps_long_values(spark):
     df = spark.createDataFrame([("42",), ("123456",), ("",), ("00042",)], "s string")
     assert [r[0] for r in df.select(zero_pad(F.col("s"))).collect()] == ["00042", "123456", "00000", "00042"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ WHITESPACE_CHARS = (
 # puts a capital.
 _WORD_START_SPLIT = r"(?<=\P{L})(?=\p{L})"
 
+# ASCII letters, and what makes a letter after it a capital but is no space. Both are written out sign by sign:
+# Java looks those up in a table, but tries the ranges of a negated class one by one.
+_LETTERS = f"[{string.ascii_letters}]"
+_MARKS = "[" + "".join(rf"\x{code:02x}" for code in range(128) if chr(code) not in string.ascii_letters + " ") + "]"
+
 # Stands between a mark and the letter after it, so that initcap sees a new word. ASCII text can't hold it.
 _WORD_BREAK = "\ufdd0 "
 
@@ -41,7 +48,7 @@ def title_case(col: Column) -> Column:
     hyphens, apostrophes and digits (``t-light`` -> ``T-Light``,
     ``3d`` -> ``3D``), as Python's ``str.title`` does.
     """
-    broken = F.regexp_replace(col, "[^A-Za-z ](?=[A-Za-z])", "$0" + _WORD_BREAK)
+    broken = F.regexp_replace(col, f"{_MARKS}(?={_LETTERS})", "$0" + _WORD_BREAK)
     ascii_title = F.replace(F.initcap(broken), F.lit(_WORD_BREAK), F.lit(""))
     # Beyond ASCII, initcap capitalises some letters, such as a leading sharp s, in another way.
     return F.when(F.octet_length(col) == F.length(col), ascii_title).otherwise(_title_by_pieces(col))
