@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import half_up_div, round_half_even_cents
-from tillroll.functions.text import _title_by_pieces, strip_whitespace, title_case, zero_pad
+from tillroll.functions.text import _title_by_pieces, strip_whitespace, title_case, title_key, title_of_key, zero_pad
 
 TEXT = st.text(alphabet=list("abcXYZ éÉïÜß-'3 9\t.,/"), max_size=20)
 
@@ -36,18 +36,27 @@ def test_title_case_examples(spark):
     assert [r[0] for r in df.select(title_case(F.col("s"))).collect()] == ["T-Light Holder", "Poppy'S Mug", "50Cm", None]
 
 
+def _seconds(lines, title):
+    runs = []
+    for _ in range(3):
+        start = time.perf_counter()
+        lines.select(title(F.col("s"))).write.format("noop").mode("overwrite").save()
+        runs.append(time.perf_counter() - start)
+    return min(runs)
+
+
 def test_ascii_titles_take_less_time_than_others(spark):
     lines = spark.range(0, 400_000, 1, 4).select(F.concat(F.lit("SET OF 6 RED T-LIGHT HOLDERS, POPPY'S "), F.col("id")).alias("s"))
+    assert _seconds(lines, title_case) < 0.7 * _seconds(lines, _title_by_pieces)
 
-    def seconds(title):
-        runs = []
-        for _ in range(3):
-            start = time.perf_counter()
-            lines.select(title(F.col("s"))).write.format("noop").mode("overwrite").save()
-            runs.append(time.perf_counter() - start)
-        return min(runs)
 
-    assert seconds(title_case) < 0.7 * seconds(_title_by_pieces)
+def test_title_keys_are_equal_for_equal_titles_only(spark):
+    # Signs whose capitals are shared with other letters, or are several signs.
+    signs = [chr(code) for code in range(1, 256)] + list("ıſKÅẞμŸŉςΣİ")
+    texts = spark.createDataFrame([(a + b,) for a in signs for b in signs], "s string")
+    keyed = texts.select("s", _title_by_pieces(F.col("s")).alias("title"), title_key(F.col("s")).alias("key"))
+    assert keyed.filter((title_of_key(F.col("key")) != F.col("title")) | (title_case(F.col("s")) != F.col("title"))).count() == 0
+    assert keyed.select("key").distinct().count() == keyed.select("title").distinct().count()
 
 
 def test_zero_pad_keeps_long_values(spark):

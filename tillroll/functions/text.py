@@ -35,10 +35,19 @@ _MARKS = "[" + "".join(rf"\x{code:02x}" for code in range(128) if chr(code) not
 # Stands between a mark and the letter after it, so that initcap sees a new word. ASCII text can't hold it.
 _WORD_BREAK = "\ufdd0 "
 
+# Other signs than those up to U+00FF whose small letter and capital are one sign each and lead to each other. Sharp s, the
+# micro sign and y with two dots have other capitals.
+_RARE_SIGNS = r"[^\x00-\xb4\xb6-\xde\xe0-\xfe]"
+
+# Begins a key that is a title already.
+_IS_TITLE = "\ufdd0"
+
 
 def strip_whitespace(col: Column) -> Column:
     """Remove white space (tabs and Unicode spaces included) at both ends."""
-    return F.btrim(col, F.lit(WHITESPACE_CHARS))
+    # btrim looks every end up in the whole list, which most texts don't need: they begin and end with a visible ASCII sign.
+    bare = F.substring(col, 1, 1).between("!", "~") & F.substring(col, -1, 1).between("!", "~")
+    return F.when(bare, col).otherwise(F.btrim(col, F.lit(WHITESPACE_CHARS)))
 
 
 def title_case(col: Column) -> Column:
@@ -54,6 +63,28 @@ def title_case(col: Column) -> Column:
     return F.when(F.octet_length(col) == F.length(col), ascii_title).otherwise(_title_by_pieces(col))
 
 
+def title_key(col: Column) -> Column:
+    """A text that is the same for all texts with the same title, and for no others.
+
+    It takes less time than the title, which :func:`title_of_key` makes of it.
+    """
+
+    def is_common(text: Column) -> Column:
+        return (F.octet_length(text) == F.length(text)) | ~text.rlike(_RARE_SIGNS)
+
+    title = _title_by_pieces(col)
+    small = F.lower(title)
+    # Dotless i, for one, has the capital of a common letter, so a text with rare signs can share its title with a common one.
+    shared = is_common(small) & (title_case(small) == title)
+    rare = F.when(shared, small).otherwise(F.concat(F.lit(_IS_TITLE), title))
+    return F.when(is_common(col), F.lower(col)).otherwise(rare)
+
+
+def title_of_key(key: Column) -> Column:
+    """The title of the texts that have this :func:`title_key`."""
+    return F.when(key.startswith(_IS_TITLE), F.substring(key, 2, 2**31 - 1)).otherwise(title_case(key))
+
+
 def _title_by_pieces(col: Column) -> Column:
     pieces = F.split(F.lower(col), _WORD_START_SPLIT)
 

@@ -26,6 +26,7 @@ repeated millions of times moves only once per map task).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import round_half_even_cents
 from tillroll.functions.schema import BUSINESS_COLUMNS, CLEAN_COLUMNS
-from tillroll.functions.text import WHITESPACE_CLASS, strip_whitespace, title_case, zero_pad
+from tillroll.functions.text import WHITESPACE_CLASS, strip_whitespace, title_case, title_key, title_of_key, zero_pad
 
 # Reject reasons in rule order.
 REJECT_REASONS = ["cancellation", "no_customer", "not_positive", "bad_date"]
@@ -120,12 +121,12 @@ def is_return(prefix: str = "C") -> Column:
     )
 
 
-def normalize_text(df: DataFrame, id_width: int = 5) -> DataFrame:
-    """Strip the five text columns; zero-pad customers, upper-case stock codes, title-case descriptions."""
+def normalize_text(df: DataFrame, id_width: int = 5, titles: Callable[[Column], Column] = title_case) -> DataFrame:
+    """Strip the five text columns; zero-pad customers, upper-case stock codes, title-case descriptions with ``titles``."""
     stripped = {c: strip_whitespace(F.col(c).cast("string")) for c in TEXT_COLUMNS}
     stripped["CustomerID"] = zero_pad(stripped["CustomerID"], id_width)
     stripped["StockCode"] = F.upper(stripped["StockCode"])
-    stripped["Description"] = title_case(stripped["Description"])
+    stripped["Description"] = titles(stripped["Description"])
     return df.withColumns(stripped)
 
 
@@ -156,12 +157,13 @@ def annotate_rejects(raw: DataFrame, prefix: str = "C") -> DataFrame:
     return parse_cells(raw).select(*raw.columns, reject_reason(prefix).alias("Reason"))
 
 
-def normalize_business_columns(parsed: DataFrame, id_width: int = 5) -> DataFrame:
+def normalize_business_columns(parsed: DataFrame, id_width: int = 5,
+                               titles: Callable[[Column], Column] = title_case) -> DataFrame:
     """Type and normalise the eight business columns of rows with parsed cells."""
     typed = parsed.withColumns(
         {"Quantity": F.col("_quantity").try_cast("int"), "UnitPrice": F.col("_price"), "InvoiceDate": F.col("_time")}
     )
-    return typed.drop("_quantity", "_price", "_time").transform(normalize_text, id_width=id_width)
+    return typed.drop("_quantity", "_price", "_time").transform(normalize_text, id_width=id_width, titles=titles)
 
 
 def add_derived_columns(lines: DataFrame) -> DataFrame:
@@ -189,8 +191,9 @@ def clean_sales_and_returns(raw: DataFrame, prefix: str = "C", id_width: int = 5
 
 
 def _merge_lines(passed: DataFrame, id_width: int) -> DataFrame:
-    merged = normalize_business_columns(passed, id_width).select(*BUSINESS_COLUMNS).dropDuplicates()
-    return merged.transform(add_derived_columns).select(*CLEAN_COLUMNS)
+    merged = normalize_business_columns(passed, id_width, title_key).select(*BUSINESS_COLUMNS).dropDuplicates()
+    # Made after the merge, titles cost nothing where a query doesn't read them.
+    return merged.withColumn("Description", title_of_key(F.col("Description"))).transform(add_derived_columns).select(*CLEAN_COLUMNS)
 
 
 def rejected_lines(raw: DataFrame, prefix: str = "C") -> DataFrame:
