@@ -31,7 +31,7 @@ def run_lapse_stream(spark: SparkSession, feed_dir: str, out_dir: str, max_files
     arrivals = run_batches(raw_line_stream(spark, feed_dir, max_files_per_trigger),
                            lambda batch: batch.agg(F.max("received_at").alias("Latest")), out_dir, "arrivals", until_caught_up)
     spending = run_partials_stream(spark, feed_dir, out_dir, daily_spending, "spending", max_files_per_trigger,
-                                   until_caught_up=until_caught_up)
+                                   until_caught_up=until_caught_up, columns=["CustomerID", "InvoiceDate", "TotalLineValue"])
     return arrivals, spending
 
 

@@ -24,7 +24,8 @@ def purchases(lines: DataFrame) -> DataFrame:
 
 def run_session_stream(spark: SparkSession, feed_dir: str, out_dir: str, **options):
     """Keep the purchases of newly arrived clean lines; resumes from its checkpoint after a stop."""
-    return run_partials_stream(spark, feed_dir, out_dir, purchases, "sessions", **options)
+    return run_partials_stream(spark, feed_dir, out_dir, purchases, "sessions", **options,
+                               columns=["CustomerID", "InvoiceDate", "InvoiceNo", "Quantity", "TotalLineValue"])
 
 
 def sessions_of(bought: DataFrame, gap_minutes: int = 60) -> DataFrame:
