@@ -31,6 +31,13 @@ def test_title_case_and_strip_match_python(spark, values):
     assert got == expected
 
 
+def test_strip_looks_at_whole_signs_at_both_ends(spark):
+    ends = ["!", "~", "\x7f", "\x80", "\x85", "\xa0", "é", "\u2003", "\u3000", "\ud7ff", "😀", "\x1f", "\t", " ", ""]
+    texts = [a + "b c" + b for a in ends for b in ends] + ends
+    df = spark.createDataFrame([(text,) for text in [*texts, None]], "s string")
+    assert [row[0] for row in df.select(strip_whitespace(F.col("s"))).collect()] == [*[text.strip() for text in texts], None]
+
+
 def test_title_case_examples(spark):
     df = spark.createDataFrame([("t-light holder",), ("poppy's mug",), ("50cm",), (None,)], "s string")
     assert [r[0] for r in df.select(title_case(F.col("s"))).collect()] == ["T-Light Holder", "Poppy'S Mug", "50Cm", None]

@@ -35,9 +35,9 @@ _MARKS = "[" + "".join(rf"\x{code:02x}" for code in range(128) if chr(code) not
 # Stands between a mark and the letter after it, so that initcap sees a new word. ASCII text can't hold it.
 _WORD_BREAK = "\ufdd0 "
 
-# Other signs than those up to U+00FF whose small letter and capital are one sign each and lead to each other. Sharp s, the
-# micro sign and y with two dots have other capitals.
-_RARE_SIGNS = r"[^\x00-\xb4\xb6-\xde\xe0-\xfe]"
+# A text of signs up to U+00FF whose small letter and capital are one sign each and lead to each other. Sharp s, the micro
+# sign and y with two dots have other capitals.
+_COMMON_SIGNS = r"^[\x00-\xb4\xb6-\xde\xe0-\xfe]*\z"
 
 # Begins a key that is a title already.
 _IS_TITLE = "\ufdd0"
@@ -46,7 +46,9 @@ _IS_TITLE = "\ufdd0"
 def strip_whitespace(col: Column) -> Column:
     """Remove white space (tabs and Unicode spaces included) at both ends."""
     # btrim looks every end up in the whole list, which most texts don't need: they begin and end with a visible ASCII sign.
-    bare = F.substring(col, 1, 1).between("!", "~") & F.substring(col, -1, 1).between("!", "~")
+    # Texts are compared byte by byte, and the last byte of any other sign is no visible ASCII sign.
+    last = F.substring(col.cast("binary"), -1, 1)
+    bare = (col >= "!") & (col < "\x7f") & last.between(bytearray(b"!"), bytearray(b"~"))
     return F.when(bare, col).otherwise(F.btrim(col, F.lit(WHITESPACE_CHARS)))
 
 
@@ -70,7 +72,7 @@ def title_key(col: Column) -> Column:
     """
 
     def is_common(text: Column) -> Column:
-        return (F.octet_length(text) == F.length(text)) | ~text.rlike(_RARE_SIGNS)
+        return (F.octet_length(text) == F.length(text)) | text.rlike(_COMMON_SIGNS)
 
     title = _title_by_pieces(col)
     small = F.lower(title)
