@@ -20,8 +20,9 @@ derived columns follow from the other eight, so those decide what is equal.
 
 Everything is a native Spark expression, so the whole job is one scan, one
 projection pipeline inside whole-stage codegen and a single shuffle for the
-duplicate removal (partially aggregated on the map side, so even a line
-repeated millions of times moves only once per map task).
+duplicate removal. Nearly all lines differ, so the tasks that read them don't
+look for copies: each would hold all its lines in memory, and large ones would
+spill them. Copies meet after the shuffle, where one of them is held.
 """
 
 from __future__ import annotations
@@ -182,17 +183,30 @@ def clean_transactions(raw: DataFrame, prefix: str = "C", id_width: int = 5) ->
 
     Copies are merged before anything is derived, so only eight columns are shuffled.
     """
+    return finish_lines(merged_transactions(raw, prefix, id_width))
+
+
+def merged_transactions(raw: DataFrame, prefix: str = "C", id_width: int = 5) -> DataFrame:
+    """The clean lines before :func:`finish_lines`: eight columns, each distinct line once, with keys for titles."""
     return _merge_lines(parse_cells(raw).filter(passes_rules(prefix)), id_width)
 
 
 def clean_sales_and_returns(raw: DataFrame, prefix: str = "C", id_width: int = 5) -> DataFrame:
     """The clean lines together with returns, cleaned alike; returns have negative quantities and values."""
-    return _merge_lines(parse_cells(raw).filter(passes_rules(prefix) | is_return(prefix)), id_width)
+    return finish_lines(_merge_lines(parse_cells(raw).filter(passes_rules(prefix) | is_return(prefix)), id_width))
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with rows that agree in all columns merged, looked for only after they were dealt out by the business columns."""
+    return lines.repartition(*BUSINESS_COLUMNS).dropDuplicates()
 
 
 def _merge_lines(passed: DataFrame, id_width: int) -> DataFrame:
-    merged = normalize_business_columns(passed, id_width, title_key).select(*BUSINESS_COLUMNS).dropDuplicates()
-    # Made after the merge, titles cost nothing where a query doesn't read them.
+    return distinct_lines(normalize_business_columns(passed, id_width, title_key).select(*BUSINESS_COLUMNS))
+
+
+def finish_lines(merged: DataFrame) -> DataFrame:
+    """The 15 clean columns of merged lines. Made after the merge, titles cost nothing where a query doesn't read them."""
     return merged.withColumn("Description", title_of_key(F.col("Description"))).transform(add_derived_columns).select(*CLEAN_COLUMNS)
 
 
