@@ -2,7 +2,10 @@
 
 import os
 
-from tillroll.operators.cleaning import clean_transactions
+from pyspark.sql import functions as F
+
+from tests.helpers import assert_same_rows
+from tillroll.operators.cleaning import clean_transactions, distinct_lines, normalize_lines
 from tillroll.sources.tables import read_invoice_lines
 
 
@@ -16,3 +19,14 @@ def _plan_below(df, exchange):
 def test_tasks_that_read_lines_hold_none(spark, data_dir):
     raw = read_invoice_lines(spark, os.path.join(data_dir, "sf0.001"))
     assert "Aggregate" not in _plan_below(clean_transactions(raw), "Exchange hashpartitioning")
+
+
+def test_lines_that_differ_in_a_derived_column_stay(spark, data_dir):
+    raw = read_invoice_lines(spark, os.path.join(data_dir, "sf0.001"))
+
+    def with_other_weeks(lines):
+        return lines.unionByName(lines.withColumn("WeekNo", (F.col("WeekNo") + 1).cast("tinyint")))
+
+    merged = distinct_lines(with_other_weeks(normalize_lines(raw)))
+    assert "Aggregate" not in _plan_below(merged, "Exchange hashpartitioning")
+    assert_same_rows(merged.toPandas(), with_other_weeks(clean_transactions(raw)).toPandas())

@@ -183,17 +183,12 @@ def clean_transactions(raw: DataFrame, prefix: str = "C", id_width: int = 5) ->
 
     Copies are merged before anything is derived, so only eight columns are shuffled.
     """
-    return finish_lines(merged_transactions(raw, prefix, id_width))
-
-
-def merged_transactions(raw: DataFrame, prefix: str = "C", id_width: int = 5) -> DataFrame:
-    """The clean lines before :func:`finish_lines`: eight columns, each distinct line once, with keys for titles."""
     return _merge_lines(parse_cells(raw).filter(passes_rules(prefix)), id_width)
 
 
 def clean_sales_and_returns(raw: DataFrame, prefix: str = "C", id_width: int = 5) -> DataFrame:
     """The clean lines together with returns, cleaned alike; returns have negative quantities and values."""
-    return finish_lines(_merge_lines(parse_cells(raw).filter(passes_rules(prefix) | is_return(prefix)), id_width))
+    return _merge_lines(parse_cells(raw).filter(passes_rules(prefix) | is_return(prefix)), id_width)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -202,11 +197,8 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def _merge_lines(passed: DataFrame, id_width: int) -> DataFrame:
-    return distinct_lines(normalize_business_columns(passed, id_width, title_key).select(*BUSINESS_COLUMNS))
-
-
-def finish_lines(merged: DataFrame) -> DataFrame:
-    """The 15 clean columns of merged lines. Made after the merge, titles cost nothing where a query doesn't read them."""
+    merged = distinct_lines(normalize_business_columns(passed, id_width, title_key).select(*BUSINESS_COLUMNS))
+    # Made after the merge, titles cost nothing where a query doesn't read them.
     return merged.withColumn("Description", title_of_key(F.col("Description"))).transform(add_derived_columns).select(*CLEAN_COLUMNS)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.schema import BUSINESS_COLUMNS
 from tillroll.operators import baskets, countries, customers, lines, products, quality, reach, reports, trends
-from tillroll.operators.cleaning import (REJECT_REASONS, annotate_rejects, clean_transactions, normalize_lines,
+from tillroll.operators.cleaning import (REJECT_REASONS, annotate_rejects, clean_transactions, distinct_lines, normalize_lines,
                                          rejected_lines)
 from tillroll.session import checkpoint_dir
 from tillroll.sources.csv_exports import parse_csv_exports, write_csv
@@ -322,7 +322,7 @@ def consolidate_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_invoice_lines(spark, tables_dir).unionByName(uploads)
     write_table(rejected_lines(raw), os.path.join(out, "rejected"))
     exports = parse_csv_exports(read_table(spark, tables_dir, "csv_exports"))
-    lines_of_all = normalize_lines(raw).unionByName(exports).dropDuplicates()
+    lines_of_all = distinct_lines(normalize_lines(raw).unionByName(exports))
     written = Observation("consolidated")
     fact_path = os.path.join(out, "fact")
     write_fact_table(lines_of_all, fact_path, written=written)
